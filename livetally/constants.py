@@ -74,3 +74,21 @@ MEMBERSHIP_TENURE = {
     "1 year": (12, 24),
     "2 years": (24, None),
 }
+
+# Roster analysis: the affiliation studied, the group of inactive channels and
+# the name given to channels without a group.
+ROSTER_AFFILIATION = "Aurora"
+INACTIVE_GROUP = "INACTIVE"
+NO_GROUP = "No Group"
+
+# Roster labels, tested in this order: a group prefix marking male talents, an
+# English name and group prefixes marking the language branches.
+MALE_GROUP_PREFIX = "Aurora Stars"
+ENGLISH_GROUP_PREFIX = "English"
+ENGLISH_NAMES = ("Iris Vale",)
+INDONESIAN_GROUP_PREFIX = "Indonesia"
+
+# Cohort studies look at one month; highlights need more unique chatters
+# than this.
+COHORT_PERIOD = "2022-06"
+HIGHLIGHT_THRESHOLD = 40600

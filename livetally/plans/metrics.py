@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from livetally import schemas
 from livetally.operators import conform, metrics
+from livetally.operators.roster import restrict_to
 from livetally.session import configure, run_folder
 from livetally.sources.csv import read_csv_table, write_csv_table
 from livetally.sources.documents import Sources
@@ -31,20 +32,25 @@ def history_superchats(src: Sources) -> DataFrame:
     return metrics.with_period(conform.superchat_rows(metrics.since_history(src.superchat_docs)))
 
 
-def compute_chat_stats(src: Sources) -> DataFrame:
-    """The chat statistics of a source folder, not yet written. Distinct
-    counts do not change with document copies, so moderation events are
-    renamed without removing copies first."""
+def _only(df: DataFrame, channels: DataFrame | None) -> DataFrame:
+    return df if channels is None else restrict_to(df, channels)
+
+
+def compute_chat_stats(src: Sources, channels: DataFrame | None = None) -> DataFrame:
+    """The chat statistics of a source folder, not yet written; with
+    ``channels``, of those channels only, which are picked out of the facts
+    before any shuffle. Distinct counts do not change with document copies,
+    so moderation events are renamed without removing copies first."""
     return metrics.chat_stats(
-        history_chats(src),
-        conform.ban_events(src.ban_docs),
-        conform.deletion_events(src.deletion_docs),
+        _only(history_chats(src), channels),
+        _only(conform.ban_events(src.ban_docs), channels),
+        _only(conform.deletion_events(src.deletion_docs), channels),
     )
 
 
-def compute_superchat_stats(src: Sources) -> DataFrame:
+def compute_superchat_stats(src: Sources, channels: DataFrame | None = None) -> DataFrame:
     """The superchat statistics of a source folder, not yet written."""
-    return metrics.superchat_stats(history_superchats(src), src.rate_snapshot)
+    return metrics.superchat_stats(_only(history_superchats(src), channels), src.rate_snapshot)
 
 
 def publish_csv(spark: SparkSession, df: DataFrame, schema, name: str, out: str | None, mode: str) -> DataFrame:
