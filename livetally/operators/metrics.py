@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livetally.constants import HISTORY_START
@@ -63,6 +63,14 @@ def one_per_document(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def member_of(label: str) -> Column:
+    """Whether a chat counts as a member chat, from the membership label or
+    from the nullable ``isMember`` flag (null is not a member)."""
+    if label == "isMember":
+        return F.coalesce(F.col("isMember"), F.lit(False))
+    return is_member_chat(label)
+
+
 def author_month_counts(chats: DataFrame) -> DataFrame:
     """Per (channel, month, author): chats and member chats. ``chats`` holds
     one row per chat (or per document copy, with ``_id``) with a ``period``."""
@@ -121,18 +129,20 @@ def chat_stats(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataF
     """The monthly chat and moderation table.
 
     ``chats`` holds one row per chat with a ``period`` (see ``with_period``),
-    or one per document copy when it carries ``_id``;
+    or one per document copy when it carries ``_id``, and either the
+    membership label or the Standard edition's ``isMember`` flag;
     ``bans`` and ``deletions`` are ban and deletion events, copies allowed.
     Chats, bans and deletions are reduced in one grouping by
     (kind, channel, month, key) and one by (channel, month), so the three
     sources share two shuffles and need no join. Moderation counts of
     channel-months without chats are dropped.
     """
-    chat_keys = one_per_document(chats, ["channelId", "period", "authorChannelId", "membership"]).select(
+    label = "membership" if "membership" in chats.columns else "isMember"
+    chat_keys = one_per_document(chats, ["channelId", "period", "authorChannelId", label]).select(
         F.lit("c").alias("kind"), "channelId", "period",
         F.col("authorChannelId").alias("key"),
         F.lit(1).alias("n"),
-        is_member_chat("membership").cast("int").alias("m"),
+        member_of(label).cast("int").alias("m"),
     )
     ban_keys = dated(bans).select(
         F.lit("b").alias("kind"), "channelId", "period",

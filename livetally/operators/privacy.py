@@ -10,9 +10,14 @@ from livetally.functions.privacy import member_flag, pseudonym
 from livetally.functions.text import code_points
 
 
+def _kept(df: DataFrame) -> list:
+    """Bookkeeping columns that pass through: ``period`` for writing by
+    month and ``_id`` for removing document copies later."""
+    return [F.col(c) for c in ("period", "_id") if c in df.columns]
+
+
 def publish_chats(chats: DataFrame, salt: str) -> DataFrame:
-    """Standard chats. Keeps ``period`` when the input has it, for writing by
-    month."""
+    """Standard chats. Keeps ``period`` and ``_id`` when the input has them."""
     cols = [
         F.col("timestamp"),
         pseudonym("authorChannelId", salt).alias("authorChannelId"),
@@ -21,7 +26,7 @@ def publish_chats(chats: DataFrame, salt: str) -> DataFrame:
         member_flag("membership").alias("isMember"),
         F.coalesce(code_points("body"), F.lit(0)).cast("int").alias("bodyLength"),
     ]
-    return chats.select(cols + ([F.col("period")] if "period" in chats.columns else []))
+    return chats.select(cols + _kept(chats))
 
 
 def publish_superchats(superchats: DataFrame, salt: str) -> DataFrame:
@@ -36,7 +41,7 @@ def publish_superchats(superchats: DataFrame, salt: str) -> DataFrame:
         F.col("channelId"),
         F.coalesce(code_points("body"), F.lit(0)).cast("long").alias("bodylength"),
     ]
-    return superchats.select(cols + ([F.col("period")] if "period" in superchats.columns else []))
+    return superchats.select(cols + _kept(superchats))
 
 
 def publish_bans(bans: DataFrame, salt: str) -> DataFrame:
