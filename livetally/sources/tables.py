@@ -109,3 +109,40 @@ def check_schema(df: DataFrame, schema: StructType, name: str) -> DataFrame:
     if got != want:
         raise ValueError(f"{name} does not match its declared schema: {got} != {want}")
     return df
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, whatever its scheme."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions ``v=N`` of a versioned table whose write committed (the
+    folder holds the ``_SUCCESS`` marker), in ascending order."""
+    fs, jroot = _filesystem(spark, root)
+    if not fs.exists(jroot):
+        return []
+    versions = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write one version of a versioned table. Each version is a new folder,
+    so readers of the previous version are never disturbed and a retried
+    write replaces only its own version."""
+    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+
+
+def read_version(
+    spark: SparkSession, root: str, schema: StructType, before: int | None = None
+) -> DataFrame | None:
+    """The latest committed version (below ``before`` when given), or None."""
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
