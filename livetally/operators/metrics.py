@@ -231,7 +231,12 @@ def superchat_stats(superchats: DataFrame, rates: DataFrame) -> DataFrame:
     means truncated toward zero, and the most frequent currency and colour.
     Truncated means are integer divisions of exact sums, so no floating
     rounding can move them."""
-    priced = priced_superchats(superchats, rates)
+    return superchat_stats_of_priced(priced_superchats(superchats, rates))
+
+
+def superchat_stats_of_priced(priced: DataFrame) -> DataFrame:
+    """The monthly revenue table from one row per paid message with
+    ``amountJPY`` and ``bodyLength``."""
     stats = priced.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("superChats"),
         F.count_distinct("authorChannelId").alias("uniqueSuperChatters"),

@@ -17,7 +17,7 @@ _TYPES = {
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def flat_schema(spec: str) -> T.StructType:
     """A flat schema from 'name type, name type, ...' (no session needed)."""
     fields = []
     for item in spec.split(","):
@@ -26,23 +26,23 @@ def _struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-CHAT_DOCS = _struct(
+CHAT_DOCS = flat_schema(
     "_id string, timestamp timestamp, id string, authorChannelId string, authorName string, "
     "message string, membership string, isModerator boolean, isVerified boolean, isOwner boolean, "
     "originVideoId string, originChannelId string"
 )
 
-SUPERCHAT_DOCS = _struct(
+SUPERCHAT_DOCS = flat_schema(
     "_id string, timestamp timestamp, id string, authorChannelId string, authorName string, "
     "message string, purchaseAmount double, currency string, color string, significance int, "
     "headerBackgroundColor string, originVideoId string, originChannelId string"
 )
 
-BAN_DOCS = _struct(
+BAN_DOCS = flat_schema(
     "_id string, timestamp timestamp, channelId string, originVideoId string, originChannelId string"
 )
 
-DELETION_DOCS = _struct(
+DELETION_DOCS = flat_schema(
     "_id string, timestamp timestamp, targetId string, retracted boolean, "
     "originVideoId string, originChannelId string"
 )
@@ -72,56 +72,56 @@ MESSAGE_RUNS = T.StructType(
     ]
 )
 
-CHANNEL_RECORDS = _struct(
+CHANNEL_RECORDS = flat_schema(
     "id string, name string, english_name string, org string, `group` string, "
     "subscriber_count int, video_count int, photo string"
 )
 
-RATES = _struct("currency string, rate double")
+RATES = flat_schema("currency string, rate double")
 
-ROSTER_EXCLUSIONS = _struct("channelId string, reason string")
+ROSTER_EXCLUSIONS = flat_schema("channelId string, reason string")
 
 # Raw and Complete edition tables.
-CHATS = _struct(
+CHATS = flat_schema(
     "timestamp timestamp, id string, authorName string, authorChannelId string, body string, "
     "membership string, isModerator boolean, isVerified boolean, isOwner boolean, "
     "videoId string, channelId string"
 )
 
-SUPERCHATS = _struct(
+SUPERCHATS = flat_schema(
     "timestamp timestamp, id string, authorName string, authorChannelId string, body string, "
     "amount float, currency string, color string, significance tinyint, videoId string, channelId string"
 )
 
-BANS = _struct("timestamp timestamp, authorChannelId string, videoId string, channelId string")
+BANS = flat_schema("timestamp timestamp, authorChannelId string, videoId string, channelId string")
 
-DELETIONS = _struct(
+DELETIONS = flat_schema(
     "timestamp timestamp, id string, retracted boolean, videoId string, channelId string"
 )
 
 # Standard edition tables.
-STANDARD_CHATS = _struct(
+STANDARD_CHATS = flat_schema(
     "timestamp timestamp, authorChannelId string, videoId string, channelId string, "
     "isMember boolean, bodyLength int"
 )
 
-STANDARD_SUPERCHATS = _struct(
+STANDARD_SUPERCHATS = flat_schema(
     "timestamp timestamp, amount float, currency string, significance tinyint, "
     "authorChannelId string, videoId string, channelId string, bodylength bigint"
 )
 
 # Elements edition tables.
-CHANNELS = _struct(
+CHANNELS = flat_schema(
     "channelId string, name string, englishName string, affiliation string, `group` string, "
     "subscriptionCount int, videoCount int, photo string"
 )
 
-CHAT_STATS = _struct(
+CHAT_STATS = flat_schema(
     "channelId string, period string, chats bigint, memberChats bigint, uniqueChatters bigint, "
     "uniqueMembers bigint, bannedChatters bigint, deletedChats bigint"
 )
 
-SUPERCHAT_STATS = _struct(
+SUPERCHAT_STATS = flat_schema(
     "channelId string, period string, superChats bigint, uniqueSuperChatters bigint, totalSC bigint, "
     "averageSC bigint, totalMessageLength bigint, averageMessageLength bigint, "
     "mostFrequentCurrency string, mostFrequentColor string"

@@ -117,6 +117,11 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions ``v=N`` of a versioned table whose write committed (the
     folder holds the ``_SUCCESS`` marker), in ascending order."""
