@@ -151,3 +151,15 @@ def read_version(
     if not versions:
         return None
     return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+
+
+def monthly_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Every table in a folder holding one table per month (one sub-folder
+    each), read with the columns its own files declare, in folder-name
+    order."""
+    fs, jroot = _filesystem(spark, root)
+    folders = sorted(
+        status.getPath().toString() for status in fs.listStatus(jroot)
+        if status.isDirectory() and not status.getPath().getName().startswith(("_", "."))
+    )
+    return [spark.read.parquet(folder) for folder in folders]
