@@ -38,7 +38,7 @@ from livetally.sources.tables import (
 
 STANDARD_SALT = "ember-salt-41"
 
-# The reference instant of the example runs: the morning of 2022-10-05 UTC.
+# Default "now" of the ingest jobs: 2022-10-05T00:00:00Z.
 RUN_NOW = datetime(2022, 10, 5, tzinfo=timezone.utc)
 
 FACT_SCHEMAS = {"chats": schemas.CHATS, "superchats": schemas.SUPERCHATS}

@@ -54,6 +54,7 @@ def test_emoji_spans(spark):
     from livetally.functions.text import replace_custom_emoji
 
     o, c, r = "\ufff9", "\ufffb", "\ufffd"
+    # Made-up messages for the test: emoji spans closed, open, empty and broken.
     cases = {
         f"a{o}x{c}b{o}y{c}": f"a{r}b{r}",
         f"{o}{c}z{c}": r,
@@ -73,6 +74,7 @@ def test_flatten_runs_rejects_empty_run(spark):
     from livetally.functions.text import flatten_runs
     from livetally import schemas
 
+    # Made-up message runs for the test.
     good = [("a", [("a", None), (None, ("E", None)), (None, ("C", False))]), ("b", [])]
     df = spark.createDataFrame(good, schemas.MESSAGE_RUNS)
     rows = {r.id: r.text for r in df.select("id", flatten_runs("runs").alias("text")).collect()}
