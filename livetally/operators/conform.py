@@ -70,7 +70,9 @@ def conform_chats(docs: DataFrame, outages: Windows = OUTAGE_WINDOWS) -> DataFra
 
 
 def mask_outage_windows(docs: DataFrame, outages: Windows = OUTAGE_WINDOWS) -> DataFrame:
-    """Membership of every distinct chat document, filled and masked."""
+    """Membership of every distinct chat document, filled and masked. Pass
+    the documents projected to ``_id``, ``id``, ``timestamp`` and
+    ``membership`` so that only those columns are shuffled."""
     return distinct_documents(docs).select(
         "id", "timestamp", masked_membership("membership", "timestamp", outages).alias("membership")
     )

@@ -74,10 +74,11 @@ def member_of(label: str) -> Column:
 def author_month_counts(chats: DataFrame) -> DataFrame:
     """Per (channel, month, author): chats and member chats. ``chats`` holds
     one row per chat (or per document copy, with ``_id``) with a ``period``."""
-    chats = one_per_document(chats, ["channelId", "period", "authorChannelId", "membership"])
+    flagged = chats.withColumn("_member", is_member_chat("membership"))
+    chats = one_per_document(flagged, ["channelId", "period", "authorChannelId", "_member"])
     return chats.groupBy("channelId", "period", "authorChannelId").agg(
         F.count(F.lit(1)).alias("chats"),
-        F.count_if(is_member_chat("membership")).alias("memberChats"),
+        F.count_if("_member").alias("memberChats"),
     )
 
 
@@ -138,11 +139,12 @@ def chat_stats(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataF
     channel-months without chats are dropped.
     """
     label = "membership" if "membership" in chats.columns else "isMember"
-    chat_keys = one_per_document(chats, ["channelId", "period", "authorChannelId", label]).select(
+    flagged = chats.withColumn("m", member_of(label).cast("int"))
+    chat_keys = one_per_document(flagged, ["channelId", "period", "authorChannelId", "m"]).select(
         F.lit("c").alias("kind"), "channelId", "period",
         F.col("authorChannelId").alias("key"),
         F.lit(1).alias("n"),
-        member_of(label).cast("int").alias("m"),
+        "m",
     )
     ban_keys = dated(bans).select(
         F.lit("b").alias("kind"), "channelId", "period",

@@ -82,10 +82,11 @@ def approx_chat_stats(chats: DataFrame, lg_config_k: int = 14) -> DataFrame:
     The sketches merge map-side, so this needs one grouping fewer than the
     exact counts. ``chats`` holds one row per chat with ``period``, or one
     per copy with ``_id``."""
-    cols = ["channelId", "period", "authorChannelId", "membership"]
+    chats = chats.withColumn("_member", is_member_chat("membership"))
+    cols = ["channelId", "period", "authorChannelId", "_member"]
     if "_id" in chats.columns:
         chats = chats.select("_id", *cols).distinct()
-    member = is_member_chat("membership")
+    member = F.col("_member")
     sketched = chats.groupBy("channelId", "period").agg(
         F.count(F.lit(1)).alias("chats"),
         F.count_if(member).alias("memberChats"),

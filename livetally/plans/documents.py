@@ -37,7 +37,8 @@ def conform_deletions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mask_outage_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conform.mask_outage_windows(_src(spark, source_dir).chat_docs)
+    docs = _src(spark, source_dir).chat_docs.select("_id", "id", "timestamp", "membership")
+    return conform.mask_outage_windows(docs)
 
 
 def replace_custom_emoji_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,9 +52,19 @@ def flatten_message_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.select("id", flatten_runs("runs").alias("text"))
 
 
+def _chats(src: Sources, columns: list[str]) -> DataFrame:
+    """Conformed chats projected to a few columns, one row per document: the
+    copies are removed after projecting, so message text is never shuffled."""
+    return metrics.one_per_document(conform.chat_rows(src.chat_docs), columns)
+
+
+def _superchats(src: Sources, columns: list[str]) -> DataFrame:
+    return metrics.one_per_document(conform.superchat_rows(src.superchat_docs), columns)
+
+
 def convert_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return money.convert_currency(conform.conform_superchats(src.superchat_docs), src.rate_snapshot)
+    return money.convert_currency(_superchats(src, ["id", "currency", "amount"]), src.rate_snapshot)
 
 
 def normalize_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,19 +76,20 @@ def decode_tier_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weigh_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return money.weigh_impact(conform.conform_superchats(_src(spark, source_dir).superchat_docs))
+    return money.weigh_impact(_superchats(_src(spark, source_dir), ["id", "significance", "body"]))
 
 
 def measure_body_length_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return money.measure_body_length(conform.conform_superchats(_src(spark, source_dir).superchat_docs))
+    return money.measure_body_length(_superchats(_src(spark, source_dir), ["id", "body"]))
 
 
 def tier_by_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return money.tier_by_amount(conform.conform_superchats(_src(spark, source_dir).superchat_docs))
+    return money.tier_by_amount(_superchats(_src(spark, source_dir), ["id", "currency", "amount"]))
 
 
 def tier_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return money.tier_consistency(conform.conform_superchats(_src(spark, source_dir).superchat_docs))
+    columns = ["id", "currency", "amount", "color", "significance"]
+    return money.tier_consistency(_superchats(_src(spark, source_dir), columns))
 
 
 def check_rate_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,23 +98,22 @@ def check_rate_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_membership_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return moderation.flag_membership(conform.conform_chats(_src(spark, source_dir).chat_docs))
+    return moderation.flag_membership(_chats(_src(spark, source_dir), ["id", "membership"]))
 
 
 def membership_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return moderation.membership_tenure(conform.conform_chats(_src(spark, source_dir).chat_docs))
+    return moderation.membership_tenure(_chats(_src(spark, source_dir), ["id", "membership"]))
 
 
 def flag_deleted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return moderation.flag_deleted(
-        conform.conform_chats(src.chat_docs), conform.deletion_events(src.deletion_docs)
-    )
+    return moderation.flag_deleted(_chats(src, ["id"]), conform.deletion_events(src.deletion_docs))
 
 
 def flag_banned_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return moderation.flag_banned(conform.conform_chats(src.chat_docs), conform.ban_events(src.ban_docs))
+    chats = _chats(src, ["id", "authorChannelId", "videoId"])
+    return moderation.flag_banned(chats, conform.ban_events(src.ban_docs))
 
 
 def first_ban_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
