@@ -151,3 +151,21 @@ FROM d GROUP BY 1, 2"""
 ASSIGN_PERIOD_SQL = f"""SELECT DISTINCT _id, timezone('UTC', "timestamp") AS "timestamp",
        {period_of('"timestamp"')} AS period
 FROM deletion_docs"""
+
+# Distinct member keys, matched with the same channel and author one calendar
+# month later.
+MEMBER_RETENTION_SQL = f"""WITH {HISTORY_CHATS_CTE},
+m AS (SELECT DISTINCT channelId, period, authorChannelId FROM hchats
+      WHERE {IS_MEMBER} AND authorChannelId IS NOT NULL)
+SELECT a.channelId, a.period, count(*)::BIGINT AS members,
+       count(b.authorChannelId)::BIGINT AS retainedNextMonth
+FROM m a LEFT JOIN m b
+  ON a.channelId = b.channelId AND a.authorChannelId = b.authorChannelId
+ AND strftime(strptime(a.period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') = b.period
+GROUP BY a.channelId, a.period"""
+
+REVENUE_BY_CURRENCY_SQL = f"""WITH {PRICED_SUPERCHATS_CTE}
+SELECT channelId, period, currency, count(*)::BIGINT AS superChats,
+       count(*) FILTER (WHERE amountJPY IS NULL)::BIGINT AS unpriced,
+       coalesce(sum(amountJPY), 0)::BIGINT AS totalJPY
+FROM priced GROUP BY channelId, period, currency"""

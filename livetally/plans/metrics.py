@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from livetally import schemas
 from livetally.operators import conform, metrics
+from livetally.operators.audience import member_retention
+from livetally.operators.money import revenue_by_currency
 from livetally.operators.roster import restrict_to
 from livetally.session import configure, run_folder
 from livetally.sources.csv import read_csv_table, write_csv_table
@@ -133,3 +135,18 @@ def assign_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     docs = conform.distinct_documents(Sources(spark, source_dir).deletion_docs)
     return metrics.with_period(docs.select("_id", "timestamp"))
+
+
+def member_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members per channel and month and how many of them are members again
+    the next month."""
+    configure(spark)
+    return member_retention(history_chats(Sources(spark, source_dir)))
+
+
+def revenue_by_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid messages and yen revenue per channel, month and stated currency."""
+    configure(spark)
+    src = Sources(spark, source_dir)
+    once = metrics.one_per_document(history_superchats(src), ["channelId", "period", "currency", "amount"])
+    return revenue_by_currency(once, src.rate_snapshot)

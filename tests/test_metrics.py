@@ -21,6 +21,8 @@ CASES = [
     (jobs.join_period_stats_job, sql.JOIN_PERIOD_STATS_SQL),
     (jobs.count_events_job, sql.COUNT_EVENTS_SQL),
     (jobs.assign_period_job, sql.ASSIGN_PERIOD_SQL),
+    (jobs.member_retention_job, sql.MEMBER_RETENTION_SQL),
+    (jobs.revenue_by_currency_job, sql.REVENUE_BY_CURRENCY_SQL),
 ]
 
 
@@ -40,3 +42,21 @@ def test_chat_stats_laws(spark, sf001):
     for r in rows:
         assert r.uniqueMembers <= r.memberChats <= r.chats
         assert r.uniqueMembers <= r.uniqueChatters <= r.chats
+
+
+@pytest.mark.parametrize("job,statement", CASES[-2:], ids=[c[0].__name__ for c in CASES[-2:]])
+def test_own_queries_on_odd_rows(spark, odd, job, statement):
+    assert_same(job(spark, odd), odd, statement)
+
+
+def test_next_period_crosses_years(spark):
+    from livetally.operators.audience import next_period
+
+    df = spark.createDataFrame([("2021-12",), ("2022-01",)], "p string")
+    assert [r.n for r in df.select(next_period("p").alias("n")).collect()] == ["2022-01", "2022-02"]
+
+
+def test_retention_bounded_by_members(spark, sf001):
+    rows = jobs.member_retention_job(spark, sf001).collect()
+    assert rows and all(0 <= r.retainedNextMonth <= r.members for r in rows)
+    assert any(r.retainedNextMonth > 0 for r in rows)
