@@ -32,6 +32,7 @@ from livetally.sources.tables import (
     glob_to_regex,
     read_months,
     read_snapshot,
+    stored_months,
     write_months,
     write_snapshot,
 )
@@ -195,9 +196,9 @@ def promote(spark: SparkSession, raw: str, complete: str, pattern: str = "*") ->
     for table, schema in FACT_SCHEMAS.items():
         stored = spark.read.parquet(f"{raw}/{table}")
         check_schema(stored.drop("period"), schema, f"Raw {table}")
-        rows = read_months(spark, f"{raw}/{table}", schema, regex)
-        periods = [r["period"] for r in rows.select("period").distinct().collect()]
+        periods = stored_months(spark, f"{raw}/{table}", regex)
         if periods:
+            rows = read_months(spark, f"{raw}/{table}", schema, regex)
             write_months(rows, f"{complete}/{table}", periods)
     for table, schema in SNAPSHOT_SCHEMAS.items():
         stored = check_schema(spark.read.parquet(f"{raw}/{table}"), schema, f"Raw {table}")

@@ -22,30 +22,21 @@ from livetally.schemas import with_period
 def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> None:
     """Replace the months of ``df`` in the partitioned table at ``path``.
 
-    ``months`` lists every month this run is responsible for; a listed month
-    without rows is written as an empty partition, replacing what it held.
+    ``months`` lists every month this run is responsible for. Each of them is
+    first replaced by an empty month, then the rows are written with dynamic
+    partition overwrite, which replaces the months that have rows; a listed
+    month without rows thus ends up empty instead of keeping old rows, and
+    months not listed are never touched.
     """
+    empty = df.drop("period").limit(0)
+    for month in months or []:
+        empty.write.mode("overwrite").parquet(f"{path}/period={month}")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
-    if not months:
-        return
-    spark = df.sparkSession
-    written = {
-        r["period"]
-        for r in spark.read.parquet(path)
-        .where(F.col("period").isin(months))
-        .select("period")
-        .distinct()
-        .collect()
-    }
-    empty = df.drop("period").limit(0)
-    for month in months:
-        if month not in written:
-            empty.write.mode("overwrite").parquet(f"{path}/period={month}")
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -122,6 +113,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def stored_months(spark: SparkSession, path: str, period_regex: str | None = None) -> list[str]:
+    """The months of a month-partitioned table, from its folder names (no
+    data file is read), optionally only those matching a pattern."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return []
+    pattern = re.compile(period_regex) if period_regex else None
+    months = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("period="):
+            month = name[len("period="):]
+            if pattern is None or pattern.search(month):
+                months.append(month)
+    return sorted(months)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions ``v=N`` of a versioned table whose write committed (the
     folder holds the ``_SUCCESS`` marker), in ascending order."""

@@ -112,3 +112,17 @@ def test_build_editions_counts_agree(spark, sf0001):
         assert rows[("raw", target)] == rows[("complete", target)] == rows[("standard", target)]
     assert spark_rows(jobs.build_editions_job(spark, sf0001).where("edition = 'elements'")) == sorted(
         [("elements", k[1], v) for k, v in rows.items() if k[0] == "elements"], key=lambda r: tuple(map(str, r)))
+
+
+def test_write_months_empties_selected_months_without_rows(spark):
+    from livetally.sources.tables import stored_months, write_months
+
+    path = tempfile.mkdtemp(prefix="months-") + "/t"
+    first = spark.createDataFrame([(1, "2022-01"), (2, "2022-02"), (3, "2022-03")], "v int, period string")
+    write_months(first, path, ["2022-01", "2022-02", "2022-03"])
+    second = spark.createDataFrame([(10, "2022-01")], "v int, period string")
+    write_months(second, path, ["2022-01", "2022-02"])
+    stored = {(r.v, r.period) for r in spark.read.parquet(path).collect()}
+    assert stored == {(10, "2022-01"), (3, "2022-03")}
+    assert stored_months(spark, path) == ["2022-01", "2022-02", "2022-03"]
+    assert stored_months(spark, path, "^2022-0[2-3]$") == ["2022-02", "2022-03"]
