@@ -1,11 +1,10 @@
 """Edition tables: Raw monthly facts and moderation snapshots, the Complete
 copy and the pseudonymous Standard edition.
 
-Monthly fact tables are written partitioned by ``period``. Before writing,
-rows are clustered by (period, bucket of the document id): the copies of a
-document share both, so the copy removal runs inside that one shuffle and no
-second shuffle is needed, and each month is written as ``files_per_month``
-files of even size, whatever the number of tasks upstream.
+Monthly fact tables are written partitioned by ``period``. Copies of a
+document are removed by a ``distinct`` that Spark combines map-side before
+its shuffle, so even a document repeated millions of times costs one row per
+task in the shuffle. Each task then writes one file per month it holds.
 """
 
 from __future__ import annotations
@@ -18,29 +17,21 @@ from livetally.operators.metrics import since_history, with_period
 from livetally.operators.months import Month, within
 
 
-def clustered_documents(rows: DataFrame, files_per_month: int) -> DataFrame:
-    """One row per document of conformed rows that keep ``_id`` and have a
-    ``period``, clustered by month and id bucket, without ``_id``."""
-    bucket = F.pmod(F.xxhash64("_id"), F.lit(files_per_month))
-    return (
-        rows.withColumn("_bucket", bucket)
-        .repartition("period", "_bucket")
-        .distinct()
-        .drop("_bucket", "_id")
-    )
+def one_row_per_document(rows: DataFrame) -> DataFrame:
+    """One row per document of conformed rows that keep ``_id``, without
+    ``_id``."""
+    return rows.distinct().drop("_id")
 
 
-def chats_of_months(docs: DataFrame, months: list[Month], files_per_month: int) -> DataFrame:
+def chats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
     """Raw chats of the selected months with their ``period``. The month range
     is tested on the documents, so it reaches the scan."""
-    rows = with_period(conform.chat_rows(docs.where(within("timestamp", months))))
-    return clustered_documents(rows, files_per_month)
+    return one_row_per_document(with_period(conform.chat_rows(docs.where(within("timestamp", months)))))
 
 
-def superchats_of_months(docs: DataFrame, months: list[Month], files_per_month: int) -> DataFrame:
+def superchats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
     """Raw superchats of the selected months with their ``period``."""
-    rows = with_period(conform.superchat_rows(docs.where(within("timestamp", months))))
-    return clustered_documents(rows, files_per_month)
+    return one_row_per_document(with_period(conform.superchat_rows(docs.where(within("timestamp", months)))))
 
 
 def standard_chats(chats: DataFrame, salt: str) -> DataFrame:

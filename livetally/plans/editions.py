@@ -53,12 +53,6 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
-def files_per_month(spark: SparkSession) -> int:
-    """Files written per month: one per shuffle partition, so a month's files
-    grow with the cluster's parallelism setting."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _periods(months: list[Month]) -> list[str]:
     return [m[0] for m in months]
 
@@ -70,7 +64,7 @@ def ingest_chats(spark: SparkSession, src: Sources, raw: str, months: list[Month
     """Replace the selected months of the Raw chat table."""
     path = f"{raw}/chats"
     if months:
-        rows = editions.chats_of_months(src.chat_docs, months, files_per_month(spark))
+        rows = editions.chats_of_months(src.chat_docs, months)
         write_months(rows, path, _periods(months))
     return path
 
@@ -79,7 +73,7 @@ def ingest_superchats(spark: SparkSession, src: Sources, raw: str, months: list[
     """Replace the selected months of the Raw superchat table."""
     path = f"{raw}/superchats"
     if months:
-        rows = editions.superchats_of_months(src.superchat_docs, months, files_per_month(spark))
+        rows = editions.superchats_of_months(src.superchat_docs, months)
         write_months(rows, path, _periods(months))
     return path
 
@@ -246,11 +240,10 @@ def _standard_counts(spark: SparkSession, paths: dict[str, str], **labels) -> li
 def _raw_rows(spark: SparkSession, src: Sources) -> tuple[DataFrame, DataFrame]:
     """One-per-document chats and superchats from the history start, with
     their month, computed from the documents without storing them."""
-    fpm = files_per_month(spark)
     since = metrics.since_history
     return (
-        editions.clustered_documents(metrics.with_period(conform.chat_rows(since(src.chat_docs))), fpm),
-        editions.clustered_documents(metrics.with_period(conform.superchat_rows(since(src.superchat_docs))), fpm),
+        editions.one_row_per_document(metrics.with_period(conform.chat_rows(since(src.chat_docs)))),
+        editions.one_row_per_document(metrics.with_period(conform.superchat_rows(since(src.superchat_docs)))),
     )
 
 
