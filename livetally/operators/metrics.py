@@ -140,11 +140,19 @@ def chat_stats(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataF
     """
     label = "membership" if "membership" in chats.columns else "isMember"
     flagged = chats.withColumn("m", member_of(label).cast("int"))
-    chat_keys = one_per_document(flagged, ["channelId", "period", "authorChannelId", "m"]).select(
+    chats_once = one_per_document(flagged, ["channelId", "period", "authorChannelId", "m"])
+    return chat_stats_of_keys(chat_key_rows(chats_once, bans, deletions))
+
+
+def chat_key_rows(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The keyed rows behind the chat statistics: (kind, channelId, period,
+    key, n, m) with kind 'c' for a chat (key the author, n = 1, m = 1 for a
+    member chat), 'b' for a dated ban (key the banned author) and 'd' for a
+    dated deletion that was not retracted (key the chat id). ``chats`` holds
+    one row per chat with ``period`` and the member flag ``m``."""
+    chat_keys = chats.select(
         F.lit("c").alias("kind"), "channelId", "period",
-        F.col("authorChannelId").alias("key"),
-        F.lit(1).alias("n"),
-        "m",
+        F.col("authorChannelId").alias("key"), F.lit(1).alias("n"), F.col("m").cast("int").alias("m"),
     )
     ban_keys = dated(bans).select(
         F.lit("b").alias("kind"), "channelId", "period",
@@ -154,11 +162,15 @@ def chat_stats(chats: DataFrame, bans: DataFrame, deletions: DataFrame) -> DataF
         F.lit("d").alias("kind"), "channelId", "period",
         F.col("id").alias("key"), F.lit(0).alias("n"), F.lit(0).alias("m"),
     )
-    per_key = (
-        chat_keys.unionByName(ban_keys)
-        .unionByName(deletion_keys)
-        .groupBy("kind", "channelId", "period", "key")
-        .agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    return chat_keys.unionByName(ban_keys).unionByName(deletion_keys)
+
+
+def chat_stats_of_keys(key_rows: DataFrame) -> DataFrame:
+    """The monthly chat and moderation table from keyed rows (see
+    ``chat_key_rows``); rows of one key may also be partial sums of ``n``
+    and ``m``, as kept by the streaming job."""
+    per_key = key_rows.groupBy("kind", "channelId", "period", "key").agg(
+        F.sum("n").alias("n"), F.sum("m").alias("m")
     )
     kind = F.col("kind")
     is_chat = kind == F.lit("c")

@@ -2,22 +2,26 @@
 
 Documents arrive in insertion order, so events of old months keep arriving
 after newer ones, and overlapping exports repeat documents across batches.
-Exact distinct counts over such a stream cannot be kept as streaming
-aggregation state without a watermark, and a watermark would drop late
-events. Each micro-batch therefore:
-
-1. projects its documents to the few columns the statistics need and
-   stores them under ``store/batch=<id>/period=<month>``; a retried batch
-   overwrites its own folder, so nothing is stored twice;
-2. takes the (channel, month) keys the batch touches;
-3. recomputes those keys from every stored batch, reading only the touched
-   months' folders, where copies of a document (same ``_id``) count once;
-4. writes the stored statistics with those keys replaced as a new version
-   ``stats/v=<id>``, leaving earlier versions in place.
-
-The streaming checkpoint records which files each batch read, so a
-restarted query resumes after the last committed batch and reprocesses at
-most the one that was running, which steps 1 and 4 make harmless.
+No event may be dropped for lateness, so there is no watermark; exact
+distinct counts are then kept as follows:
+
+1. the stream removes document copies with ``dropDuplicates`` on the
+   document id, whose state lives in the state store (RocksDB, set when the
+   session names no provider) and in the checkpoint, so a copy arriving in
+   any later batch is dropped;
+2. each micro-batch reduces its new documents to the keyed rows the
+   statistics are made of (for chats: one row per channel, month and author
+   with its chat and member-chat counts) and stores them under
+   ``store/batch=<id>/period=<month>``; a retried batch overwrites its own
+   folder, so nothing is stored twice;
+3. the (channel, month) keys the batch touches are recomputed from the
+   stored rows of those keys, reading only the touched months' folders;
+4. the stored statistics with those keys replaced are written as a new
+   version ``stats/v=<id>``, leaving earlier versions in place.
+
+A restarted query resumes after the last committed batch and reprocesses
+at most the one that was running, with the same deduplication state, which
+steps 2 and 4 make harmless.
 """
 
 from __future__ import annotations
@@ -37,14 +41,13 @@ from livetally.session import table_path
 from livetally.sources.documents import COLLECTIONS
 from livetally.sources.tables import is_directory, read_version, write_version
 
-CHAT_STORE = schemas.flat_schema(
-    "kind string, _id string, timestamp timestamp, channelId string, authorChannelId string, "
-    "id string, membership string, retracted boolean"
-)
+CHAT_STORE = schemas.flat_schema("kind string, channelId string, key string, n bigint, m bigint")
+
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SUPERCHAT_STORE = schemas.flat_schema(
-    "_id string, timestamp timestamp, channelId string, authorChannelId string, amount float, "
-    "currency string, color string, bodyLength int"
+    "channelId string, authorChannelId string, amount float, currency string, color string, bodyLength int"
 )
 
 
@@ -59,39 +62,42 @@ def _stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(source_dir)
 
 
-def chat_store_rows(chat_docs: DataFrame, ban_docs: DataFrame, deletion_docs: DataFrame) -> DataFrame:
-    """The rows the chat statistics need, one kind per source: chats from the
-    history start with a message, dated bans, and dated deletions that were
-    not retracted (only those are ever counted)."""
-    null = F.lit(None)
-    chats = conform.chat_rows(metrics.since_history(chat_docs)).select(
-        F.lit("chat").alias("kind"), "_id", "timestamp", "channelId", "authorChannelId",
-        null.cast("string").alias("id"), "membership", null.cast("boolean").alias("retracted"),
+def chat_document_keys(chat_docs: DataFrame, ban_docs: DataFrame, deletion_docs: DataFrame) -> DataFrame:
+    """One keyed row per document the chat statistics count, with ``kind``
+    and ``_id`` first: chats from the history start with a message (key the
+    author, n = 1, m = 1 for a member chat), dated bans (key the banned
+    author) and dated deletions that were not retracted (key the chat id);
+    see ``metrics.chat_key_rows``."""
+    chats = metrics.with_period(conform.chat_rows(metrics.since_history(chat_docs))).select(
+        F.lit("c").alias("kind"), "_id", "channelId", "period", F.col("authorChannelId").alias("key"),
+        F.lit(1).alias("n"), metrics.member_of("membership").cast("int").alias("m"),
     )
     bans = ban_docs.where(F.col("timestamp").isNotNull()).select(
-        F.lit("ban").alias("kind"), "_id", "timestamp", F.col("originChannelId").alias("channelId"),
-        F.col("channelId").alias("authorChannelId"), null.cast("string").alias("id"),
-        null.cast("string").alias("membership"), null.cast("boolean").alias("retracted"),
+        F.lit("b").alias("kind"), "_id", F.col("originChannelId").alias("channelId"),
+        utc_period("timestamp").alias("period"), F.col("channelId").alias("key"),
+        F.lit(0).alias("n"), F.lit(0).alias("m"),
     )
     deletions = deletion_docs.where(
         F.col("timestamp").isNotNull() & (F.col("retracted") == F.lit(False))
     ).select(
-        F.lit("deletion").alias("kind"), "_id", "timestamp", F.col("originChannelId").alias("channelId"),
-        null.cast("string").alias("authorChannelId"), F.col("targetId").alias("id"),
-        null.cast("string").alias("membership"), "retracted",
+        F.lit("d").alias("kind"), "_id", F.col("originChannelId").alias("channelId"),
+        utc_period("timestamp").alias("period"), F.col("targetId").alias("key"),
+        F.lit(0).alias("n"), F.lit(0).alias("m"),
     )
-    return chats.unionByName(bans).unionByName(deletions).withColumn("period", utc_period("timestamp"))
+    return chats.unionByName(bans).unionByName(deletions)
 
 
-def chat_stats_of_store(rows: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    chats = rows.where(kind == F.lit("chat")).select("_id", "channelId", "period", "authorChannelId", "membership")
-    bans = rows.where(kind == F.lit("ban")).select("timestamp", "authorChannelId", "channelId")
-    deletions = rows.where(kind == F.lit("deletion")).select("timestamp", "id", "retracted", "channelId")
-    return metrics.chat_stats(chats, bans, deletions)
+def chat_batch_keys(batch: DataFrame) -> DataFrame:
+    """New documents of a batch reduced to partial counts per key."""
+    return batch.groupBy("kind", "channelId", "period", "key").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("m").cast("long").alias("m")
+    )
 
 
-def superchat_store_rows(superchat_docs: DataFrame) -> DataFrame:
+def superchat_documents(superchat_docs: DataFrame) -> DataFrame:
+    """The columns the revenue statistics need, one row per paid message from
+    the history start, with ``_id`` first and the text length in place of
+    the text."""
     rows = conform.superchat_rows(metrics.since_history(superchat_docs))
     return rows.select(
         "_id", "timestamp", "channelId", "authorChannelId", "amount", "currency", "color",
@@ -100,10 +106,9 @@ def superchat_store_rows(superchat_docs: DataFrame) -> DataFrame:
 
 
 def superchat_stats_of_store(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Superchat statistics of stored rows; ``bodyLength`` is already there."""
-    once = rows.select(*metrics.SUPERCHAT_METRIC_INPUT[:-1], "bodyLength", "_id").distinct().drop("_id")
-    priced = metrics.with_yen(once, rates)
-    return metrics.superchat_stats_of_priced(priced)
+    """Superchat statistics of stored paid messages (each stored once)."""
+    once = rows.select(*metrics.SUPERCHAT_METRIC_INPUT[:-1], "bodyLength")
+    return metrics.superchat_stats_of_priced(metrics.with_yen(once, rates))
 
 
 def batch_updater(
@@ -111,6 +116,7 @@ def batch_updater(
     stats: str,
     store_schema: T.StructType,
     stats_schema: T.StructType,
+    reduce_batch: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """The function run on every micro-batch (see the module notes)."""
@@ -121,8 +127,9 @@ def batch_updater(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("period").parquet(f"{store}/batch={batch_id}")
-        arrived = spark.read.schema(schemas.with_period(store_schema)).parquet(f"{store}/batch={batch_id}")
+        folder = f"{store}/batch={batch_id}"
+        reduce_batch(batch).write.mode("overwrite").partitionBy("period").parquet(folder)
+        arrived = spark.read.schema(schemas.with_period(store_schema)).parquet(folder)
         touched = arrived.where(F.col("period").isNotNull()).select("channelId", "period").distinct()
         every = spark.read.schema(stored_schema).parquet(store)
         recomputed = recompute(incremental.of_keys(every, touched))
@@ -133,6 +140,19 @@ def batch_updater(
     return update
 
 
+def _use_rocksdb(spark: SparkSession) -> None:
+    """Deduplication state grows with the documents seen, so keep it in
+    RocksDB on the executors' disks unless the session names a provider."""
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
+def _start(rows: DataFrame, update, out: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", f"{out}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_chat_stats(
     spark: SparkSession,
     source_dir: str,
@@ -142,16 +162,17 @@ def start_chat_stats(
 ) -> StreamingQuery:
     """Start the chat statistics stream over the chat, ban and deletion
     collections of a source folder. ``out`` holds the checkpoint, the
-    stored rows and the statistics versions."""
-    rows = chat_store_rows(
+    stored keyed counts and the statistics versions."""
+    _use_rocksdb(spark)
+    rows = chat_document_keys(
         _stream(spark, source_dir, "chat_docs", files_per_trigger),
         _stream(spark, source_dir, "ban_docs", files_per_trigger),
         _stream(spark, source_dir, "deletion_docs", files_per_trigger),
+    ).dropDuplicates(["kind", "_id"])
+    update = batch_updater(
+        f"{out}/store", f"{out}/stats", CHAT_STORE, schemas.CHAT_STATS, chat_batch_keys, metrics.chat_stats_of_keys
     )
-    update = batch_updater(f"{out}/store", f"{out}/stats", CHAT_STORE, schemas.CHAT_STATS, chat_stats_of_store)
-    writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", f"{out}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(rows, update, out, available_now)
 
 
 def start_superchat_stats(
@@ -163,14 +184,15 @@ def start_superchat_stats(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the superchat statistics stream; ``rates`` is a fixed table."""
-    rows = superchat_store_rows(_stream(spark, source_dir, "superchat_docs", files_per_trigger))
+    _use_rocksdb(spark)
+    rows = superchat_documents(_stream(spark, source_dir, "superchat_docs", files_per_trigger))
+    rows = rows.dropDuplicates(["_id"])
     update = batch_updater(
         f"{out}/store", f"{out}/stats", SUPERCHAT_STORE, schemas.SUPERCHAT_STATS,
+        lambda batch: batch.drop("_id", "timestamp"),
         lambda stored: superchat_stats_of_store(stored, rates),
     )
-    writer = rows.writeStream.foreachBatch(update).option("checkpointLocation", f"{out}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(rows, update, out, available_now)
 
 
 def current_stats(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
