@@ -22,14 +22,17 @@ from livetally.schemas import with_period
 def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> None:
     """Replace the months of ``df`` in the partitioned table at ``path``.
 
-    ``months`` lists every month this run is responsible for. Each of them is
-    first replaced by an empty month, then the rows are written with dynamic
-    partition overwrite, which replaces the months that have rows; a listed
-    month without rows thus ends up empty instead of keeping old rows, and
-    months not listed are never touched.
+    ``months`` lists every month this run is responsible for. Those of them
+    already stored are first replaced by an empty month; then the rows are
+    written with dynamic partition overwrite, which replaces the months that
+    have rows; listed months still missing are finally written empty. A
+    listed month without rows thus ends up empty instead of keeping old
+    rows, and months not listed are never touched.
     """
+    spark = df.sparkSession
     empty = df.drop("period").limit(0)
-    for month in months or []:
+    listed = set(months or [])
+    for month in sorted(listed & set(stored_months(spark, path))):
         empty.write.mode("overwrite").parquet(f"{path}/period={month}")
     (
         df.write.mode("overwrite")
@@ -37,6 +40,8 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> N
         .partitionBy("period")
         .parquet(path)
     )
+    for month in sorted(listed - set(stored_months(spark, path))):
+        empty.write.mode("overwrite").parquet(f"{path}/period={month}")
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
