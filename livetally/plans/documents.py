@@ -138,15 +138,18 @@ def pseudonymize_authors_job(spark: SparkSession, source_dir: str, salt: str = S
 
 
 def validate_chat_documents_job(
-    spark: SparkSession, source_dir: str, quarantine: str | None = None
+    spark: SparkSession, source_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Problems found in chat documents, written to a quarantine table and
-    returned as written."""
+    """Checks every chat document before ingest: writes the problems found to
+    ``<out>/quarantine`` and one copy of each document that ingest keeps
+    whole, unchanged, to ``<out>/valid``; returns the problems as written."""
     src = _src(spark, source_dir)
+    out = out or run_folder(spark, "validated")
     problems = quality.chat_problems(src.chat_docs)
-    quarantine = quarantine or run_folder(spark, "quarantine")
-    write_snapshot(problems, quarantine)
-    return read_snapshot(spark, quarantine, problems.schema)
+    write_snapshot(problems, f"{out}/quarantine")
+    stored = read_snapshot(spark, f"{out}/quarantine", problems.schema)
+    write_snapshot(quality.valid_chat_documents(src.chat_docs, stored), f"{out}/valid")
+    return stored
 
 
 def late_document_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

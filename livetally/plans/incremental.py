@@ -1,9 +1,10 @@
 """Incremental statistics jobs: a first load from the documents inserted
 before a cutoff, then a merge of the documents inserted since.
 
-The statistics table is versioned (``v=0`` the first load, then one version
-per merge), so a merge never overwrites the table it reads, and a stopped
-merge leaves the previous version in place.
+The statistics table is versioned (the first load, then one version per
+merge, each numbered after the last committed one), so a merge never
+overwrites the table it reads, and a stopped merge leaves the previous
+version in place.
 """
 
 from __future__ import annotations
@@ -62,12 +63,15 @@ def merge_arrivals(
     stored = read_version(spark, table, schema)
     recomputed = recompute(touched)
     merged = recomputed if stored is None else incremental.merge(stored, recomputed, touched)
-    versions = committed_versions(spark, table)
-    version = versions[-1] + 1 if versions else 0
-    write_version(merged.select(*schema.fieldNames()), table, version)
+    write_version(merged.select(*schema.fieldNames()), table, next_version(spark, table))
     return read_version(spark, table, schema)
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    versions = committed_versions(spark, table)
+    return versions[-1] + 1 if versions else 0
+
+
 def incremental_chat_stats_job(
     spark: SparkSession, source_dir: str, out: str | None = None, cutoff: datetime = ARRIVAL_CUTOFF
 ) -> DataFrame:
@@ -79,7 +83,7 @@ def incremental_chat_stats_job(
     before = incremental.inserted_before
     first = chat_stats_of(before(src.chat_docs, cutoff), before(src.ban_docs, cutoff),
                           before(src.deletion_docs, cutoff))
-    write_version(first.select(*schemas.CHAT_STATS.fieldNames()), table, 0)
+    write_version(first.select(*schemas.CHAT_STATS.fieldNames()), table, next_version(spark, table))
     return merge_chat_arrivals(spark, src, table, cutoff)
 
 
@@ -113,7 +117,7 @@ def incremental_superchat_stats_job(
     src = Sources(spark, source_dir)
     table = out or run_folder(spark, "superchat-stats")
     first = superchat_stats_of(incremental.inserted_before(src.superchat_docs, cutoff), src.rate_snapshot)
-    write_version(first.select(*schemas.SUPERCHAT_STATS.fieldNames()), table, 0)
+    write_version(first.select(*schemas.SUPERCHAT_STATS.fieldNames()), table, next_version(spark, table))
     return merge_superchat_arrivals(spark, src, table, cutoff)
 
 

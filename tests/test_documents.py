@@ -142,3 +142,20 @@ def test_approx_chat_stats_error(spark, sf001):
         assert r.am <= 1.15 * r[2]
         close += abs(r.ac - r.ec) <= 0.05 * r.ec and abs(r.am - r.em) <= 0.05 * r.em
     assert close >= 0.95 * len(rows)
+
+
+def test_validation_passes_valid_documents_on(spark, odd):
+    import tempfile
+
+    from livetally import schemas
+    from livetally.sources.documents import Sources
+
+    out = tempfile.mkdtemp(prefix="validated-")
+    problems = jobs.validate_chat_documents_job(spark, odd, out=out)
+    valid = spark.read.schema(schemas.CHAT_DOCS).parquet(f"{out}/valid")
+    docs = Sources(spark, odd).chat_docs
+    rejected = problems.where("problem != 'repeated'").select("_id").distinct()
+    assert valid.count() == valid.select("_id").distinct().count()
+    assert valid.join(rejected, "_id").count() == 0
+    assert valid.count() + rejected.count() == docs.select("_id").distinct().count()
+    assert valid.exceptAll(docs.distinct()).count() == 0

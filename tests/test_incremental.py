@@ -30,7 +30,15 @@ def test_first_load_misses_late_documents_and_merge_repeats(spark, sf001):
     table = tempfile.mkdtemp(prefix="stats-")
     merged = spark_rows(jobs.incremental_chat_stats_job(spark, sf001, out=table))
     first = spark_rows(spark.read.parquet(f"{table}/v=0"))
+    assert committed_versions(spark, table) == [0, 1]
     assert first != merged
     again = jobs.merge_chat_arrivals(spark, Sources(spark, sf001), table, jobs.ARRIVAL_CUTOFF)
     assert committed_versions(spark, table) == [0, 1, 2]
     assert spark_rows(again) == merged
+
+
+def test_rerun_into_the_same_table_keeps_the_latest_right(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="stats-")
+    once = spark_rows(jobs.incremental_chat_stats_job(spark, sf0001, out=table))
+    twice = spark_rows(jobs.incremental_chat_stats_job(spark, sf0001, out=table))
+    assert once == twice and committed_versions(spark, table) == [0, 1, 2, 3]
