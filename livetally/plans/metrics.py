@@ -9,7 +9,6 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from livetally import schemas
 from livetally.operators import conform, metrics
