@@ -107,3 +107,13 @@ def test_chat_stats_append_adds_rows_without_header(spark, sf0001):
     both = read_csv_table(spark, out, schemas.CHAT_STATS)
     assert both.count() == 2 * n
     assert spark_rows(both) == sorted(spark_rows(first) * 2, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_highlights_with_a_threshold_the_tables_reach(spark, sf001):
+    from livetally.operators.roster import population_highlights
+    from livetally.sources.documents import Sources
+
+    panel = jobs.panel_of(Sources(spark, sf001))
+    got = population_highlights(panel, threshold=40)
+    assert got.count() > 0
+    assert_same(got, sf001, sql.POPULATION_HIGHLIGHTS_SQL.replace("> 40600", "> 40"))
