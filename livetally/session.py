@@ -8,7 +8,6 @@ temporary folder; a cluster session without it is refused.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,8 +62,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
     return path
 
 
