@@ -92,3 +92,30 @@ def membership_tenure(chats: DataFrame, tenure: dict = MEMBERSHIP_TENURE) -> Dat
         return F.try_element_at(F.create_map(*pairs), F.col("membership"))
 
     return chats.select("id", "membership", bound(0).alias("tenureFrom"), bound(1).alias("tenureTo"))
+
+
+def moderation_response_time(chats: DataFrame, deletions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per channel and month of the chat: chats that a moderator deleted
+    (a dated deletion that was not retracted), and the median and largest
+    minutes from the chat to its first such deletion. The median comes from
+    a mergeable quantile sketch (exact while a group has fewer values than
+    ``accuracy``), so a busy channel-month never gathers its values in one
+    task.
+
+    ``chats`` holds conformed chats with ``period``, copies allowed. The
+    deletions are reduced to one first time per chat id (combined map-side)
+    before the join, and chat copies are removed after it, on the few
+    deleted chats only.
+    """
+    first = (
+        deletions.where(F.col("timestamp").isNotNull() & (F.col("retracted") == F.lit(False)))
+        .groupBy("id")
+        .agg(F.min("timestamp").alias("_deleted_at"))
+    )
+    deleted = chats.select("id", "timestamp", "channelId", "period").join(first, "id").distinct()
+    minutes = (F.unix_micros("_deleted_at") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
+    return deleted.withColumn("_minutes", minutes).groupBy("channelId", "period").agg(
+        F.count(F.lit(1)).alias("deletedChats"),
+        F.percentile_approx("_minutes", 0.5, accuracy).alias("medianMinutes"),
+        F.max("_minutes").alias("maxMinutes"),
+    )

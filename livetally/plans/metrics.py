@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from livetally import schemas
 from livetally.operators import conform, metrics
 from livetally.operators.audience import member_retention
+from livetally.operators.moderation import moderation_response_time
 from livetally.operators.money import revenue_by_currency
 from livetally.operators.roster import restrict_to
 from livetally.session import configure, run_folder
@@ -149,3 +150,10 @@ def revenue_by_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     once = metrics.one_per_document(history_superchats(src), ["channelId", "period", "currency", "amount"])
     return revenue_by_currency(once, src.rate_snapshot)
+
+
+def moderation_response_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast moderators delete chats, per channel and month of the chat."""
+    configure(spark)
+    src = Sources(spark, source_dir)
+    return moderation_response_time(history_chats(src), conform.deletion_events(src.deletion_docs))

@@ -23,6 +23,7 @@ CASES = [
     (jobs.assign_period_job, sql.ASSIGN_PERIOD_SQL),
     (jobs.member_retention_job, sql.MEMBER_RETENTION_SQL),
     (jobs.revenue_by_currency_job, sql.REVENUE_BY_CURRENCY_SQL),
+    (jobs.moderation_response_time_job, sql.MODERATION_RESPONSE_TIME_SQL),
 ]
 
 
@@ -44,7 +45,7 @@ def test_chat_stats_laws(spark, sf001):
         assert r.uniqueMembers <= r.uniqueChatters <= r.chats
 
 
-@pytest.mark.parametrize("job,statement", CASES[-2:], ids=[c[0].__name__ for c in CASES[-2:]])
+@pytest.mark.parametrize("job,statement", CASES[-3:], ids=[c[0].__name__ for c in CASES[-3:]])
 def test_own_queries_on_odd_rows(spark, odd, job, statement):
     assert_same(job(spark, odd), odd, statement)
 
@@ -60,3 +61,26 @@ def test_retention_bounded_by_members(spark, sf001):
     rows = jobs.member_retention_job(spark, sf001).collect()
     assert rows and all(0 <= r.retainedNextMonth <= r.members for r in rows)
     assert any(r.retainedNextMonth > 0 for r in rows)
+
+
+def test_response_time_median_of_a_busy_month(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from livetally.operators.moderation import moderation_response_time
+
+    # Made-up chats and deletions for the test: four chats deleted after 1, 2, 3 and 10
+    # minutes (one of them twice, the later deletion ignored), one retracted, one undated.
+    t0 = datetime(2022, 6, 1, tzinfo=timezone.utc)
+    chats = spark.createDataFrame(
+        [(f"c{i}", t0, "ch", "2022-06") for i in range(6)] + [("c0", t0, "ch", "2022-06")],
+        "id string, timestamp timestamp, channelId string, period string",
+    )
+    deletions = spark.createDataFrame(
+        [("c0", t0 + timedelta(minutes=1), False), ("c0", t0 + timedelta(minutes=9), False),
+         ("c1", t0 + timedelta(minutes=2), False), ("c2", t0 + timedelta(minutes=3), False),
+         ("c3", t0 + timedelta(minutes=10), False), ("c4", t0 + timedelta(minutes=4), True),
+         ("c5", None, False)],
+        "id string, timestamp timestamp, retracted boolean",
+    )
+    row = moderation_response_time(chats, deletions).first()
+    assert (row.deletedChats, row.medianMinutes, row.maxMinutes) == (4, 2.0, 10.0)
