@@ -1,5 +1,10 @@
 """The pseudonymous Standard edition: allow-listed columns only, authors
-replaced by salted SHA-1 pseudonyms, message text reduced to its length."""
+replaced by salted SHA-1 pseudonyms, message text reduced to its length.
+
+Two options make the edition coarser than the published form: ``coarsen``
+truncates every timestamp to a unit ('minute', 'hour', 'day', ...), and a
+``deletion_salt`` hashes the deleted chat ids of the deletion table.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +21,15 @@ def _kept(df: DataFrame) -> list:
     return [F.col(c) for c in ("period", "_id") if c in df.columns]
 
 
-def publish_chats(chats: DataFrame, salt: str) -> DataFrame:
+def _timestamp(coarsen: str | None):
+    ts = F.col("timestamp")
+    return (F.date_trunc(coarsen, ts) if coarsen else ts).alias("timestamp")
+
+
+def publish_chats(chats: DataFrame, salt: str, coarsen: str | None = None) -> DataFrame:
     """Standard chats. Keeps ``period`` and ``_id`` when the input has them."""
     cols = [
-        F.col("timestamp"),
+        _timestamp(coarsen),
         pseudonym("authorChannelId", salt).alias("authorChannelId"),
         F.col("videoId"),
         F.col("channelId"),
@@ -29,10 +39,10 @@ def publish_chats(chats: DataFrame, salt: str) -> DataFrame:
     return chats.select(cols + _kept(chats))
 
 
-def publish_superchats(superchats: DataFrame, salt: str) -> DataFrame:
+def publish_superchats(superchats: DataFrame, salt: str, coarsen: str | None = None) -> DataFrame:
     """Standard superchats; a message without text has length 0."""
     cols = [
-        F.col("timestamp"),
+        _timestamp(coarsen),
         F.col("amount"),
         F.col("currency"),
         F.col("significance"),
@@ -44,17 +54,21 @@ def publish_superchats(superchats: DataFrame, salt: str) -> DataFrame:
     return superchats.select(cols + _kept(superchats))
 
 
-def publish_bans(bans: DataFrame, salt: str) -> DataFrame:
+def publish_bans(bans: DataFrame, salt: str, coarsen: str | None = None) -> DataFrame:
     """Standard bans: the banned author hashed with the chats' salt, so the
     two still join."""
     return bans.select(
-        "timestamp", pseudonym("authorChannelId", salt).alias("authorChannelId"), "videoId", "channelId"
+        _timestamp(coarsen), pseudonym("authorChannelId", salt).alias("authorChannelId"), "videoId", "channelId"
     )
 
 
-def publish_deletions(deletions: DataFrame) -> DataFrame:
-    """Standard deletions: the five deletion columns, unhashed."""
-    return deletions.select("timestamp", "id", "retracted", "videoId", "channelId")
+def publish_deletions(
+    deletions: DataFrame, deletion_salt: str | None = None, coarsen: str | None = None
+) -> DataFrame:
+    """Standard deletions: the five deletion columns; the chat id is kept as
+    is unless a ``deletion_salt`` is given."""
+    chat_id = pseudonym("id", deletion_salt) if deletion_salt else F.col("id")
+    return deletions.select(_timestamp(coarsen), chat_id.alias("id"), "retracted", "videoId", "channelId")
 
 
 def pseudonymize_authors(author_ids: DataFrame, salt: str) -> DataFrame:

@@ -126,3 +126,20 @@ def test_write_months_empties_selected_months_without_rows(spark):
     assert stored == {(10, "2022-01"), (3, "2022-03")}
     assert stored_months(spark, path) == ["2022-01", "2022-02", "2022-03"]
     assert stored_months(spark, path, "^2022-0[2-3]$") == ["2022-02", "2022-03"]
+
+
+def test_coarser_standard_options(spark):
+    from livetally.operators import privacy
+
+    # Made-up rows for the test.
+    t = datetime(2022, 6, 1, 12, 34, 56, 789000, tzinfo=timezone.utc)
+    chats = spark.createDataFrame([(t, "a", "v", "c", "new", "hi")],
+                                  "timestamp timestamp, authorChannelId string, videoId string, channelId string, "
+                                  "membership string, body string")
+    row = privacy.publish_chats(chats, "s", coarsen="hour").first()
+    assert row.timestamp.replace(tzinfo=None) == datetime(2022, 6, 1, 12) and row.bodyLength == 2
+    deletions = spark.createDataFrame([(t, "ab", False, "v", "c")], schemas.DELETIONS)
+    assert privacy.publish_deletions(deletions).first().id == "ab"
+    hashed = privacy.publish_deletions(deletions, deletion_salt="c", coarsen="day").first()
+    assert hashed.id == "a9993e364706816aba3e25717850c26c9cd0d89d"
+    assert hashed.timestamp.replace(tzinfo=None) == datetime(2022, 6, 1)
