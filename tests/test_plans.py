@@ -74,3 +74,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and one
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    import tempfile
+
+    from livetally.__main__ import jobs, main
+
+    assert {"chat_stats", "channel_panel", "build_editions", "stream_chat_stats"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="cli-") + "/flags"
+    assert main(["flag_deleted", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == documents.flag_deleted_job(spark, sf0001).count()
+    assert "flag_deleted:" in capsys.readouterr().out
