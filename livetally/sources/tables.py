@@ -135,6 +135,17 @@ def stored_months(spark: SparkSession, path: str, period_regex: str | None = Non
     return sorted(months)
 
 
+def months_with_batch(spark: SparkSession, path: str, batch_id: int) -> list[str]:
+    """The months of a ``period=<month>/batch=<id>`` table that hold the given
+    batch, from folder names."""
+    fs, _ = _filesystem(spark, path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    return [
+        month for month in stored_months(spark, path)
+        if fs.exists(jvm_path(f"{path}/period={month}/batch={batch_id}"))
+    ]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions ``v=N`` of a versioned table whose write committed (the
     folder holds the ``_SUCCESS`` marker), in ascending order."""

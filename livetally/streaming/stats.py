@@ -12,8 +12,8 @@ distinct counts are then kept as follows:
 2. each micro-batch reduces its new documents to the keyed rows the
    statistics are made of (for chats: one row per channel, month and author
    with its chat and member-chat counts) and stores them under
-   ``store/batch=<id>/period=<month>``; a retried batch overwrites its own
-   folder, so nothing is stored twice;
+   ``store/period=<month>/batch=<id>``; a retried batch overwrites its own
+   folders, so nothing is stored twice;
 3. the (channel, month) keys the batch touches are recomputed from the
    stored rows of those keys, reading only the touched months' folders;
 4. the stored statistics with those keys replaced are written as a new
@@ -39,7 +39,7 @@ from livetally.functions.time import utc_period
 from livetally.operators import conform, incremental, metrics
 from livetally.session import table_path
 from livetally.sources.documents import COLLECTIONS
-from livetally.sources.tables import is_directory, read_version, write_version
+from livetally.sources.tables import is_directory, months_with_batch, read_version, write_version
 
 CHAT_STORE = schemas.flat_schema("kind string, channelId string, key string, n bigint, m bigint")
 
@@ -119,22 +119,38 @@ def batch_updater(
     reduce_batch: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """The function run on every micro-batch (see the module notes)."""
+    """The function run on every micro-batch (see the module notes). The
+    store is laid out as ``period=<month>/batch=<id>``, so a batch lists and
+    reads only the folders of the months it touches, however many batches
+    came before."""
     stored_schema = T.StructType(
         list(store_schema.fields)
-        + [T.StructField("batch", T.LongType()), T.StructField("period", T.StringType())]
+        + [T.StructField("period", T.StringType()), T.StructField("batch", T.LongType())]
     )
 
+    def read(spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.schema(stored_schema).option("basePath", store).parquet(*paths)
+
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = f"{store}/batch={batch_id}"
-        reduce_batch(batch).write.mode("overwrite").partitionBy("period").parquet(folder)
-        arrived = spark.read.schema(schemas.with_period(store_schema)).parquet(folder)
-        touched = arrived.where(F.col("period").isNotNull()).select("channelId", "period").distinct()
-        every = spark.read.schema(stored_schema).parquet(store)
-        recomputed = recompute(incremental.of_keys(every, touched))
+        reduced = reduce_batch(batch).where(F.col("period").isNotNull())
+        (
+            reduced.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", "batch")
+            .parquet(store)
+        )
+        months = months_with_batch(spark, store, batch_id)
         previous = read_version(spark, stats, stats_schema, before=batch_id)
-        merged = recomputed if previous is None else incremental.merge(previous, recomputed, touched)
+        if not months:
+            merged = previous if previous is not None else spark.createDataFrame([], stats_schema)
+        else:
+            arrived = read(spark, [f"{store}/period={m}/batch={batch_id}" for m in months])
+            touched = arrived.select("channelId", "period").distinct()
+            every = read(spark, [f"{store}/period={m}" for m in months])
+            recomputed = recompute(incremental.of_keys(every, touched))
+            merged = recomputed if previous is None else incremental.merge(previous, recomputed, touched)
         write_version(merged.select(*stats_schema.fieldNames()), stats, batch_id)
 
     return update
