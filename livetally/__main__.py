@@ -35,6 +35,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="livetally", description="Run one livetally job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder of document collections")

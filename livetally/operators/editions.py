@@ -41,6 +41,7 @@ def standard_chats(chats: DataFrame, salt: str) -> DataFrame:
 
 
 def standard_superchats(superchats: DataFrame, salt: str) -> DataFrame:
+    """Standard superchats from Raw superchats: rows from the history start on."""
     return privacy.publish_superchats(since_history(superchats), salt)
 
 
@@ -52,6 +53,7 @@ def row_count(df: DataFrame, **labels: str | None) -> DataFrame:
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:
+    """Frames with the same columns stacked by name."""
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

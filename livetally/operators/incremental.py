@@ -27,6 +27,7 @@ def inserted_before(docs: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def inserted_since(docs: DataFrame, cutoff: datetime) -> DataFrame:
+    """Documents whose id says they were inserted at or after the cutoff."""
     return docs.where(insertion_time("_id") >= F.lit(cutoff))
 
 

@@ -43,10 +43,12 @@ def minus_months(t: datetime, months: int) -> datetime:
 
 
 def month_start(t: datetime) -> datetime:
+    """The first instant of the month of an instant."""
     return t.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
 
 
 def next_month(t: datetime) -> datetime:
+    """The first instant of the month after that of an instant."""
     start = month_start(t)
     return start.replace(year=start.year + 1, month=1) if start.month == 12 else start.replace(month=start.month + 1)
 

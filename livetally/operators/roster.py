@@ -59,11 +59,13 @@ def restrict_to(facts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def sex_label(group: str | Column = "group") -> Column:
+    """'Male' for groups of the male branch, else 'Female'."""
     g = F.col(group) if isinstance(group, str) else group
     return F.when(g.startswith(MALE_GROUP_PREFIX), F.lit("Male")).otherwise(F.lit("Female"))
 
 
 def language_label(group: str | Column = "group", english_name: str | Column = "englishName") -> Column:
+    """'English', 'Indonesian' or 'Japanese' by group prefix, with a name exception."""
     g = F.col(group) if isinstance(group, str) else group
     name = F.col(english_name) if isinstance(english_name, str) else english_name
     return (
@@ -145,6 +147,7 @@ def top_creator_per_group(rollup: DataFrame) -> DataFrame:
 
 
 def month_of(panel: DataFrame, period: str = COHORT_PERIOD) -> DataFrame:
+    """Panel rows of one month."""
     return panel.where(F.col("period") == F.lit(period))
 
 

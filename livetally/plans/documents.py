@@ -21,22 +21,27 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def conform_chats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chat documents as the eleven Raw chat columns, one row per document; chats without a message are dropped."""
     return conform.conform_chats(_src(spark, source_dir).chat_docs)
 
 
 def conform_superchats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid-message documents as the eleven Raw superchat columns, one row per document."""
     return conform.conform_superchats(_src(spark, source_dir).superchat_docs)
 
 
 def conform_bans_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ban documents as the four ban columns, one row per document."""
     return conform.conform_bans(_src(spark, source_dir).ban_docs)
 
 
 def conform_deletions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deletion documents as the five deletion columns, one row per document."""
     return conform.conform_deletions(_src(spark, source_dir).deletion_docs)
 
 
 def mask_outage_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Membership of every chat document, filled and masked inside the collector's outages."""
     docs = _src(spark, source_dir).chat_docs.select("_id", "id", "timestamp", "membership")
     return conform.mask_outage_windows(docs)
 
@@ -48,6 +53,7 @@ def replace_custom_emoji_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flatten_message_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Structured message runs as plain message text."""
     runs = _src(spark, source_dir).message_runs
     return runs.select("id", flatten_runs("runs").alias("text"))
 
@@ -63,64 +69,78 @@ def _superchats(src: Sources, columns: list[str]) -> DataFrame:
 
 
 def convert_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every paid message in whole yen, rounded per row."""
     src = _src(spark, source_dir)
     return money.convert_currency(_superchats(src, ["id", "currency", "amount"]), src.rate_snapshot)
 
 
 def normalize_currency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every currency value seen in paid messages with its three-letter code."""
     return money.normalize_currency(_src(spark, source_dir).superchat_docs)
 
 
 def decode_tier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Colour and significance of every paid message from its header colour code."""
     return money.decode_tier(_src(spark, source_dir).superchat_docs)
 
 
 def weigh_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impact weight and text length of every paid message."""
     return money.weigh_impact(_superchats(_src(spark, source_dir), ["id", "significance", "body"]))
 
 
 def measure_body_length_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text length of every paid message in code points, null without text."""
     return money.measure_body_length(_superchats(_src(spark, source_dir), ["id", "body"]))
 
 
 def tier_by_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published colour tier of every yen and dollar paid message from its amount."""
     return money.tier_by_amount(_superchats(_src(spark, source_dir), ["id", "currency", "amount"]))
 
 
 def tier_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yen and dollar paid messages whose stated tier disagrees with the amount bands."""
     columns = ["id", "currency", "amount", "color", "significance"]
     return money.tier_consistency(_superchats(_src(spark, source_dir), columns))
 
 
 def check_rate_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currencies of paid messages without a usable exchange rate, checked before revenue metrics."""
     src = _src(spark, source_dir)
     return money.rate_coverage(src.superchat_docs, src.rate_snapshot)
 
 
 def flag_membership_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chat with its nullable member flag."""
     return moderation.flag_membership(_chats(_src(spark, source_dir), ["id", "membership"]))
 
 
 def membership_tenure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chat with its membership tenure range in months."""
     return moderation.membership_tenure(_chats(_src(spark, source_dir), ["id", "membership"]))
 
 
 def flag_deleted_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chat, marked when a moderator deleted it and did not retract."""
     src = _src(spark, source_dir)
     return moderation.flag_deleted(_chats(src, ["id"]), conform.deletion_events(src.deletion_docs))
 
 
 def flag_banned_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chat, marked when its author was banned in the same video."""
     src = _src(spark, source_dir)
     chats = _chats(src, ["id", "authorChannelId", "videoId"])
     return moderation.flag_banned(chats, conform.ban_events(src.ban_docs))
 
 
 def first_ban_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first of repeated bans of each author in each video."""
     return moderation.first_ban_events(conform.conform_bans(_src(spark, source_dir).ban_docs))
 
 
 def first_deletion_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first of repeated deletions of each chat."""
     return moderation.first_deletion_events(conform.conform_deletions(_src(spark, source_dir).deletion_docs))
 
 
@@ -153,6 +173,7 @@ def validate_chat_documents_job(
 
 
 def late_document_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents per collection and month, and those inserted after their month ended."""
     src = _src(spark, source_dir)
     return quality.late_document_counts(
         {
@@ -165,6 +186,7 @@ def late_document_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_chat_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly chat counts with sketched distinct chatters and members, for dashboards."""
     src = _src(spark, source_dir)
     chats = metrics.with_period(conform.chat_rows(metrics.since_history(src.chat_docs)))
     return quality.approx_chat_stats(chats)

@@ -46,6 +46,7 @@ def chat_stats_of(chat_docs: DataFrame, ban_docs: DataFrame, deletion_docs: Data
 
 
 def superchat_stats_of(superchat_docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Superchat statistics of a paid-message collection (copies allowed)."""
     superchats = metrics.with_period(conform.superchat_rows(metrics.since_history(superchat_docs)))
     return metrics.superchat_stats(superchats, rates)
 
@@ -68,6 +69,7 @@ def merge_arrivals(
 
 
 def next_version(spark: SparkSession, table: str) -> int:
+    """The number the next version of a versioned table takes."""
     versions = committed_versions(spark, table)
     return versions[-1] + 1 if versions else 0
 
@@ -122,6 +124,7 @@ def incremental_superchat_stats_job(
 
 
 def merge_superchat_arrivals(spark: SparkSession, src: Sources, table: str, cutoff: datetime) -> DataFrame:
+    """Merge the paid messages inserted since the cutoff into the stored superchat statistics."""
     touched = incremental.touched_keys(incremental.inserted_since(src.superchat_docs, cutoff))
 
     def recompute(keys: DataFrame) -> DataFrame:

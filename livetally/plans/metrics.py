@@ -56,6 +56,7 @@ def compute_superchat_stats(src: Sources, channels: DataFrame | None = None) ->
 
 
 def publish_csv(spark: SparkSession, df: DataFrame, schema, name: str, out: str | None, mode: str) -> DataFrame:
+    """Write a table as a CSV table with its declared columns and return it as read back."""
     out = out or run_folder(spark, name)
     write_csv_table(df.select(*schema.fieldNames()), out, mode)
     return read_csv_table(spark, out, schema)
@@ -80,37 +81,44 @@ def superchat_stats_job(
 
 
 def chat_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chats and distinct chatters per channel and month."""
     configure(spark)
     return metrics.chat_activity(history_chats(Sources(spark, source_dir)))
 
 
 def member_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member chats and distinct members per channel and month."""
     configure(spark)
     return metrics.member_activity(history_chats(Sources(spark, source_dir)))
 
 
 def banned_chatter_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct banned chatters per channel and month of the ban."""
     configure(spark)
     return metrics.banned_chatter_counts(conform.ban_events(Sources(spark, source_dir).ban_docs))
 
 
 def deleted_chat_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct chats deleted by moderators per channel and month of the deletion."""
     configure(spark)
     return metrics.deleted_chat_counts(conform.deletion_events(Sources(spark, source_dir).deletion_docs))
 
 
 def superchat_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel and month: paid messages, payers, yen and text length sums and means."""
     configure(spark)
     src = Sources(spark, source_dir)
     return metrics.superchat_totals(history_superchats(src), src.rate_snapshot)
 
 
 def most_frequent_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most frequent currency and colour of paid messages per channel and month."""
     configure(spark)
     return metrics.most_frequent(history_superchats(Sources(spark, source_dir)))
 
 
 def join_period_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly chat statistics joined with monthly superchat statistics."""
     configure(spark)
     src = Sources(spark, source_dir)
     return metrics.join_period_stats(compute_chat_stats(src), compute_superchat_stats(src))

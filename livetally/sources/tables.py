@@ -95,6 +95,7 @@ def read_months(
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a whole unpartitioned table with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
@@ -114,6 +115,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system."""
     fs, jpath = _filesystem(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
