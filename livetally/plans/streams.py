@@ -17,7 +17,7 @@ from livetally.streaming import stats
 
 
 def stream_chat_stats_job(
-    spark: SparkSession, source_dir: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Chat statistics maintained from the chat, ban and deletion streams;
     rerunning with the same ``out`` resumes from its checkpoint."""
@@ -28,7 +28,7 @@ def stream_chat_stats_job(
 
 
 def stream_superchat_stats_job(
-    spark: SparkSession, source_dir: str, out: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, out: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Superchat statistics maintained from the paid-message stream."""
     configure(spark)

@@ -51,12 +51,16 @@ SUPERCHAT_STORE = schemas.flat_schema(
 )
 
 
-def _stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int) -> DataFrame:
+def _stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None) -> DataFrame:
     """A collection of a source folder read as a stream of files. A
     collection stored as a folder streams the files added to it; one stored
-    as a single file is picked out of the source folder by its name."""
+    as a single file is picked out of the source folder by its name. Without
+    ``files_per_trigger`` a batch takes every file that has arrived, which
+    keeps the fixed cost per batch (recompute and version write) rare."""
     path = table_path(source_dir, name)
-    reader = spark.readStream.schema(COLLECTIONS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(COLLECTIONS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(source_dir)
@@ -173,7 +177,7 @@ def start_chat_stats(
     spark: SparkSession,
     source_dir: str,
     out: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the chat statistics stream over the chat, ban and deletion
@@ -196,7 +200,7 @@ def start_superchat_stats(
     source_dir: str,
     out: str,
     rates: DataFrame,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the superchat statistics stream; ``rates`` is a fixed table."""

@@ -56,11 +56,11 @@ def test_many_batches_with_restart(spark, folder):
     out_chats, out_superchats = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
     half = [s for s in slices if s[1] < "part-002"]
     add(root, half)
-    jobs.stream_chat_stats_job(spark, root, out=out_chats)
-    jobs.stream_superchat_stats_job(spark, root, out=out_superchats)
+    jobs.stream_chat_stats_job(spark, root, out=out_chats, files_per_trigger=1)
+    jobs.stream_superchat_stats_job(spark, root, out=out_superchats, files_per_trigger=1)
     add(root, [s for s in slices if s not in half])
-    chats = jobs.stream_chat_stats_job(spark, root, out=out_chats)
-    superchats = jobs.stream_superchat_stats_job(spark, root, out=out_superchats)
+    chats = jobs.stream_chat_stats_job(spark, root, out=out_chats, files_per_trigger=1)
+    superchats = jobs.stream_superchat_stats_job(spark, root, out=out_superchats, files_per_trigger=1)
     assert len(os.listdir(os.path.join(out_chats, "stats"))) >= 4
     assert_same(chats, source, sql.CHAT_STATS_SQL)
     assert_same(superchats, source, sql.SUPERCHAT_STATS_SQL)
