@@ -79,25 +79,31 @@ def approx_chat_stats(chats: DataFrame, lg_config_k: int = 14) -> DataFrame:
     buckets (relative standard error about 1.04 / sqrt(2^k), 0.8% at 14).
     Small sets are kept as exact lists of 26-bit hash coupons inside the
     sketch, so a handful of chatters is counted without bucket collisions.
-    The sketches merge map-side, so this needs one grouping fewer than the
-    exact counts. ``chats`` holds one row per chat with ``period``, or one
-    per copy with ``_id``."""
+
+    Chats are first reduced per (channel, month, author) in a code-generated
+    hash aggregation, so the sketches, which aggregate as objects, see one
+    row per author and month instead of one per chat. ``chats`` holds one
+    row per chat with ``period``, or one per copy with ``_id``."""
     chats = chats.withColumn("_member", is_member_chat("membership"))
     cols = ["channelId", "period", "authorChannelId", "_member"]
     if "_id" in chats.columns:
         chats = chats.select("_id", *cols).distinct()
-    member = F.col("_member")
-    sketched = chats.groupBy("channelId", "period").agg(
-        F.count(F.lit(1)).alias("chats"),
-        F.count_if(member).alias("memberChats"),
+    per_author = chats.groupBy("channelId", "period", "authorChannelId").agg(
+        F.count(F.lit(1)).alias("_chats"),
+        F.count_if("_member").alias("_member_chats"),
+    )
+    member = F.col("_member_chats") > F.lit(0)
+    sketched = per_author.groupBy("channelId", "period").agg(
+        F.sum("_chats").alias("chats"),
+        F.sum("_member_chats").alias("memberChats"),
         F.hll_sketch_agg("authorChannelId", lg_config_k).alias("_chatters"),
         F.hll_sketch_agg(F.when(member, F.col("authorChannelId")), lg_config_k).alias("_members"),
     )
     return sketched.select(
         "channelId",
         "period",
-        "chats",
-        "memberChats",
+        F.col("chats").cast("long").alias("chats"),
+        F.col("memberChats").cast("long").alias("memberChats"),
         F.hll_sketch_estimate("_chatters").alias("uniqueChatters"),
         F.hll_sketch_estimate("_members").alias("uniqueMembers"),
     )
