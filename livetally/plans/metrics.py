@@ -141,8 +141,8 @@ def count_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deletion events with their UTC month, null when undated."""
     configure(spark)
-    docs = conform.distinct_documents(Sources(spark, source_dir).deletion_docs)
-    return metrics.with_period(docs.select("_id", "timestamp"))
+    docs = Sources(spark, source_dir).deletion_docs.select("_id", "timestamp").distinct()
+    return metrics.with_period(docs)
 
 
 def member_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
