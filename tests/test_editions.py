@@ -143,3 +143,20 @@ def test_coarser_standard_options(spark):
     hashed = privacy.publish_deletions(deletions, deletion_salt="c", coarsen="day").first()
     assert hashed.id == "a9993e364706816aba3e25717850c26c9cd0d89d"
     assert hashed.timestamp.replace(tzinfo=None) == datetime(2022, 6, 1)
+
+
+def test_refresh_rerun_gives_the_same_tables(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    first = spark_rows(jobs.refresh_months_job(spark, sf0001, out=out))
+    stored = spark_rows(read_months(spark, f"{out}/chats", schemas.CHATS))
+    second = spark_rows(jobs.refresh_months_job(spark, sf0001, out=out))
+    assert first == second
+    assert spark_rows(read_months(spark, f"{out}/chats", schemas.CHATS)) == stored
+
+
+def test_build_editions_rerun_yields_the_same_editions(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="editions-")
+    first = spark_rows(jobs.build_editions_job(spark, sf0001, out=out))
+    chats = spark_rows(spark.read.parquet(f"{out}/standard/chats"))
+    assert spark_rows(jobs.build_editions_job(spark, sf0001, out=out)) == first
+    assert spark_rows(spark.read.parquet(f"{out}/standard/chats")) == chats
