@@ -90,3 +90,40 @@ def test_superchat_stats(spark, folder):
         # unknown currency: no yen, totals 0; colour null when every colour is null
         ("ch2", "2022-06"): (1, 1, 0, 0, 2, 2, "XXX", None),
     }
+
+
+def test_roster_rules(spark):
+    from livetally.operators import conform, roster
+
+    # Made-up channel directory for the test.
+    records = spark.createDataFrame(
+        [
+            ("A", "a", "Alpha", "Aurora", None, 10, 1, None),
+            ("B", "b", "Beta", "Aurora", "INACTIVE", 10, 1, None),
+            ("C", "c", "Gamma", "Aurora", "Aurora Stars 1st", None, None, "p"),
+            ("D", "d", "Delta", "Aurora", "English -Myth-", 10, 1, "p"),
+            ("E", "e", "Eps", "Aurora", "Indonesia 1st", 10, 1, "p"),
+            ("F", "f", "Phi", None, "English", 10, 1, "p"),
+            ("G", "g", "Gee", "Aurora", "Gen 1", 10, 1, "p"),
+            ("H", "h", "Iris Vale", "Aurora", "Project Hope", 10, 1, "p"),
+            ("I", "i", "Eye", "", "Gen 2", 10, 1, "p"),
+            ("J", "jay", "", "Aurora", "english", 10, 1, "p"),
+        ],
+        schemas.CHANNEL_RECORDS,
+    )
+    exclusions = spark.createDataFrame([("G", "graduated"), ("Z", "official")], schemas.ROSTER_EXCLUSIONS)
+    channels = conform.conform_channels(records)
+    got = {
+        r.channelId: (r.englishName, r.group, r.subscriptionCount, r.sex, r.language)
+        for r in roster.label_roster(roster.select_roster(channels, exclusions)).collect()
+    }
+    assert got == {
+        "A": ("Alpha", "No Group", 10, "Female", "Japanese"),
+        "C": ("Gamma", "Aurora Stars 1st", 0, "Male", "Japanese"),
+        "D": ("Delta", "English -Myth-", 10, "Female", "English"),
+        "E": ("Eps", "Indonesia 1st", 10, "Female", "Indonesian"),
+        "H": ("Iris Vale", "Project Hope", 10, "Female", "English"),
+        "J": ("jay", "english", 10, "Female", "Japanese"),
+    }
+    independents = {r.channelId for r in channels.where("affiliation = 'Independents'").collect()}
+    assert independents == {"F", "I"}
