@@ -127,3 +127,49 @@ def test_roster_rules(spark):
     }
     independents = {r.channelId for r in channels.where("affiliation = 'Independents'").collect()}
     assert independents == {"F", "I"}
+
+
+def test_creator_rollup_order_and_nulls(spark):
+    from livetally.operators import roster
+
+    cols = roster.PANEL_COLUMNS
+    # Made-up panel rows for the test: one creator with two channels, one
+    # channel without statistics (null month), and a second creator.
+    def row(channel, name, period, chats, unique, average_sc, subs, group):
+        values = dict.fromkeys(cols)
+        values.update(channelId=channel, name=channel.lower(), englishName=name, affiliation="Aurora",
+                      group=group, subscriptionCount=subs, videoCount=1, photo=None, period=period,
+                      chats=chats, uniqueChatters=unique, averageSC=average_sc, sex="Female",
+                      language="Japanese", deletedChats=None if chats is None else 1,
+                      superChats=None if chats is None else 2, totalSC=None if chats is None else 100,
+                      bannedChatters=None if chats is None else 0, uniqueSuperChatters=None if chats is None else 1)
+        return tuple(values[c] for c in cols)
+
+    schema = ("channelId string, name string, englishName string, affiliation string, `group` string, "
+              "subscriptionCount int, videoCount int, photo string, period string, chats bigint, "
+              "memberChats bigint, uniqueChatters bigint, uniqueMembers bigint, bannedChatters bigint, "
+              "deletedChats bigint, superChats bigint, uniqueSuperChatters bigint, totalSC bigint, "
+              "averageSC bigint, totalMessageLength bigint, averageMessageLength bigint, "
+              "mostFrequentCurrency string, mostFrequentColor string, sex string, language string")
+    panel = spark.createDataFrame(
+        [
+            row("C2", "Twin", "2022-01", 30, 10, 7, None, "G2"),
+            row("C1", "Twin", None, None, None, None, 50, None),
+            row("C1", "Twin", "2022-02", 10, 4, 9, 40, "G1"),
+            row("C1", "Twin", "2022-01", 20, 6, None, 40, "G1"),
+            row("C3", "Solo", None, None, None, None, 5, "G3"),
+        ],
+        schema,
+    )
+    got = {r.englishName: r for r in roster.creator_rollup(panel).collect()}
+    twin, solo = got["Twin"], got["Solo"]
+    # Order: C1 2022-01, C1 2022-02, C1 null month, C2 2022-01.
+    assert (twin.subscriptionCount, twin.group, twin.averageSC) == (40, "G1", 7)
+    assert (twin.chats, twin.deletedChats, twin.superChats, twin.totalSC) == (60, 3, 6, 300)
+    assert twin.uniqueChatters == pytest.approx(20 / 3) and twin.chatCountPerUser == pytest.approx(9.0)
+    assert (solo.chats, solo.uniqueChatters, solo.chatCountPerUser, solo.averageSC) == (0, None, None, None)
+    assert solo.subscriptionCount == 5
+
+    top = {r.group: (r.englishName, r.uniqueChatters) for r in roster.top_creator_per_group(
+        roster.creator_rollup(panel)).collect()}
+    assert top["G3"] == ("Solo", None) and top["G1"][0] == "Twin"
