@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.llm import packing
+from livetally.llm import decontamination, line_dedup, packing, simhash
 from livetally.llm.tables import read_table
 
 
@@ -21,3 +21,31 @@ def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, source_dir, "documents"), ranks_file())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(digests)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    found = simhash.near_duplicates(read_table(spark, source_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = decontamination.benchmark_overlap(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+    hits = decontamination.hit_words(F.col("spans"))
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        hits.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"),
+        (hits > 0).alias("contaminated"),
+    )
+
+
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines and passages that stand in an earlier one."""
+    return line_dedup.drop_repeated_lines(read_table(spark, source_dir, "documents"))
