@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from livetally.llm.tables import number_rows, store
 from livetally.llm.words import Words, gram_hashes, sliding, text_groups, words_of
 
 SPAN_WORDS = 10
@@ -175,6 +176,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WO
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
+    """All rows and columns of ``docs`` whose text shares nothing with a benchmark item."""
+    rows = store(number_rows(docs), "documents")
+    shared = benchmark_overlap(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark, span)
+    hit = shared.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row"))
+    return rows.join(hit, "row", "left_anti").select("doc.*")
+
+
 def hit_words(spans: Column) -> Column:
     """How many words lie in any of the spans."""
     return F.size(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["from"], s["to"] - 1))))).cast("long")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livetally.llm.components import connected_components
-from livetally.llm.tables import store
+from livetally.llm.tables import number_rows, store
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
@@ -178,3 +178,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     least = member.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = member.join(least, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """One row of every group of near-equal texts: all columns of ``docs``, without the other rows."""
+    rows = store(number_rows(docs), "documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, distance)
+    return rows.join(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from livetally.session import run_folder, table_path
 
@@ -12,6 +13,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def number_rows(frame: DataFrame) -> DataFrame:
+    """Each row as the struct doc, with a number of its own; store the result before using the numbers."""
+    return frame.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 
