@@ -22,26 +22,31 @@ from livetally.schemas import with_period
 def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> None:
     """Replace the months of ``df`` in the partitioned table at ``path``.
 
-    ``months`` lists every month this run is responsible for. Those of them
-    already stored are first replaced by an empty month; then the rows are
-    written with dynamic partition overwrite, which replaces the months that
-    have rows; listed months still missing are finally written empty. A
-    listed month without rows thus ends up empty instead of keeping old
-    rows, and months not listed are never touched.
+    ``months`` lists every month this run is responsible for. The rows are
+    written first, with dynamic partition overwrite, which replaces the
+    months that have rows once all of them are written. Listed months that
+    this left as they were have no rows and are then written empty. A failed
+    write thus keeps every stored month, and months not listed are never
+    touched.
     """
     spark = df.sparkSession
-    empty = df.drop("period").limit(0)
-    listed = set(months or [])
-    for month in sorted(listed & set(stored_months(spark, path))):
-        empty.write.mode("overwrite").parquet(f"{path}/period={month}")
+    before = {month: _month_files(spark, path, month) for month in months or []}
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
-    for month in sorted(listed - set(stored_months(spark, path))):
-        empty.write.mode("overwrite").parquet(f"{path}/period={month}")
+    empty = df.drop("period").limit(0)
+    for month, files in sorted(before.items()):
+        if _month_files(spark, path, month) == files:
+            empty.write.mode("overwrite").parquet(f"{path}/period={month}")
+
+
+def _month_files(spark: SparkSession, path: str, month: str) -> set[str]:
+    """Names of a stored month's files, which every write makes anew."""
+    fs, folder = _filesystem(spark, f"{path}/period={month}")
+    return {status.getPath().getName() for status in fs.listStatus(folder)} - {"_SUCCESS"} if fs.exists(folder) else set()
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -160,3 +160,15 @@ def test_build_editions_rerun_yields_the_same_editions(spark, sf0001):
     chats = spark_rows(spark.read.parquet(f"{out}/standard/chats"))
     assert spark_rows(jobs.build_editions_job(spark, sf0001, out=out)) == first
     assert spark_rows(spark.read.parquet(f"{out}/standard/chats")) == chats
+
+
+def test_failed_write_keeps_the_stored_month(spark):
+    from livetally.session import run_folder
+    from livetally.sources.tables import write_months
+
+    path = f"{run_folder(spark, 'failed')}/chats"
+    write_months(spark.createDataFrame([(1, "2022-01")], "id int, period string"), path, ["2022-01"])
+    failing = spark.range(1).selectExpr("cast(raise_error('stopped') as int) AS id", "'2022-01' AS period")
+    with pytest.raises(Exception, match="stopped"):
+        write_months(failing, path, ["2022-01"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "2022-01")]
