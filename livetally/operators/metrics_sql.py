@@ -78,7 +78,7 @@ PRICED_SUPERCHATS_CTE = f"""hsc AS (
   WHERE "timestamp" >= {HISTORY}
 ),
 priced AS (
-  SELECT h.*, length(body) AS bodyLength,
+  SELECT h.*, r.rate, length(body) AS bodyLength,
          round_even(amount::DOUBLE * r.rate, 0)::BIGINT AS amountJPY
   FROM hsc h LEFT JOIN rate_snapshot r ON h.currency = r.currency
 )"""
@@ -166,12 +166,11 @@ GROUP BY a.channelId, a.period"""
 
 REVENUE_BY_CURRENCY_SQL = f"""WITH {PRICED_SUPERCHATS_CTE}
 SELECT channelId, period, currency, count(*)::BIGINT AS superChats,
-       count(*) FILTER (WHERE amountJPY IS NULL)::BIGINT AS unpriced,
+       count(*) FILTER (WHERE amountJPY IS NULL OR rate = 0)::BIGINT AS unpriced,
        coalesce(sum(amountJPY), 0)::BIGINT AS totalJPY
 FROM priced GROUP BY channelId, period, currency"""
 
-# Chats in history with their first dated, non-retracted deletion; the
-# median is the lower middle value, as the sketch returns for small groups.
+# Chats in history with their first dated, non-retracted deletion.
 MODERATION_RESPONSE_TIME_SQL = f"""WITH c AS (SELECT DISTINCT id, "timestamp", originChannelId AS channelId, {period_of('"timestamp"')} AS period
       FROM chat_docs WHERE message IS NOT NULL AND "timestamp" >= {HISTORY}),
 d AS (SELECT targetId AS id, min("timestamp") AS deletedAt FROM deletion_docs
@@ -180,5 +179,5 @@ j AS (SELECT c.channelId, c.period,
              (epoch_us(d.deletedAt) - epoch_us(c."timestamp")) / 60000000.0 AS minutes
       FROM c JOIN d USING (id))
 SELECT channelId, period, count(*)::BIGINT AS deletedChats,
-       quantile_disc(minutes, 0.5)::DOUBLE AS medianMinutes, max(minutes)::DOUBLE AS maxMinutes
+       quantile_cont(minutes, 0.5)::DOUBLE AS medianMinutes, max(minutes)::DOUBLE AS maxMinutes
 FROM j GROUP BY channelId, period"""

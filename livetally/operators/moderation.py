@@ -94,13 +94,12 @@ def membership_tenure(chats: DataFrame, tenure: dict = MEMBERSHIP_TENURE) -> Dat
     return chats.select("id", "membership", bound(0).alias("tenureFrom"), bound(1).alias("tenureTo"))
 
 
-def moderation_response_time(chats: DataFrame, deletions: DataFrame, accuracy: int = 10000) -> DataFrame:
+def moderation_response_time(chats: DataFrame, deletions: DataFrame) -> DataFrame:
     """Per channel and month of the chat: chats that a moderator deleted
     (a dated deletion that was not retracted), and the median and largest
-    minutes from the chat to its first such deletion. The median comes from
-    a mergeable quantile sketch (exact while a group has fewer values than
-    ``accuracy``), so a busy channel-month never gathers its values in one
-    task.
+    minutes from the chat to its first such deletion. The median is exact at
+    every size, the mean of the two middle values for an even count; equal
+    values are counted before the shuffle.
 
     ``chats`` holds conformed chats with ``period``, copies allowed. The
     deletions are reduced to one first time per chat id (combined map-side)
@@ -116,6 +115,6 @@ def moderation_response_time(chats: DataFrame, deletions: DataFrame, accuracy: i
     minutes = (F.unix_micros("_deleted_at") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
     return deleted.withColumn("_minutes", minutes).groupBy("channelId", "period").agg(
         F.count(F.lit(1)).alias("deletedChats"),
-        F.percentile_approx("_minutes", 0.5, accuracy).alias("medianMinutes"),
+        F.median("_minutes").alias("medianMinutes"),
         F.max("_minutes").alias("maxMinutes"),
     )

@@ -103,7 +103,7 @@ def rate_coverage(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 def revenue_by_currency(superchats: DataFrame, rates: DataFrame) -> DataFrame:
     """Per channel, month and currency as stated: paid messages, those
-    without a usable rate (no rate row), and the yen total of the others,
+    without a usable rate (no rate row or a zero rate), and the yen total of the others,
     each message rounded to whole yen before the sum (0 when none is
     priced). ``superchats`` holds one row per paid message with ``period``.
     The rate table is joined by its checked size, like every yen
@@ -111,6 +111,6 @@ def revenue_by_currency(superchats: DataFrame, rates: DataFrame) -> DataFrame:
     priced = with_yen(superchats.select("channelId", "period", "currency", "amount"), rates)
     return priced.groupBy("channelId", "period", "currency").agg(
         F.count(F.lit(1)).alias("superChats"),
-        F.count_if(F.col("amountJPY").isNull()).alias("unpriced"),
+        F.count_if(F.col("amountJPY").isNull() | (F.col("rate") == 0)).alias("unpriced"),
         F.coalesce(F.sum("amountJPY"), F.lit(0).cast("long")).alias("totalJPY"),
     )

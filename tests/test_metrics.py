@@ -83,4 +83,4 @@ def test_response_time_median_of_a_busy_month(spark):
         "id string, timestamp timestamp, retracted boolean",
     )
     row = moderation_response_time(chats, deletions).first()
-    assert (row.deletedChats, row.medianMinutes, row.maxMinutes) == (4, 2.0, 10.0)
+    assert (row.deletedChats, row.medianMinutes, row.maxMinutes) == (4, 2.5, 10.0)
