@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livetally.llm.tables import store
+from livetally.llm.tables import join_group, store
 
 
 def _pull(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node among it and all its neighbours."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = join_group(both, "a", "b", F.min("b").alias("least")).filter("b > a")
+    return least.select(F.col("b").alias("a"), F.least("least", "a").alias("b"))
 
 
 def _fold(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("least"))
-    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).filter("a > b").distinct()
+    least = join_group(down, "a", "b", F.min("b").alias("least"))
+    tied = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+    return least.select(F.inline(tied)).filter("a > b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the long columns a and b, in either direction, with repeats and
     loops allowed; nodes without a link to another one are left out. Rounds of
     pulling and folding shorten all paths until every component is a star around
-    its smallest node. Every round groups with partial minima and joins, so a hub
-    is never gathered in one task.
+    its smallest node. Every round groups with partial minima and deals a hub's links
+    out to many tasks.
     """
     current = store(edges.filter("a <> b").select("a", "b").distinct(), "links")
     before = None

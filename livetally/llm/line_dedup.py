@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from livetally.llm.tables import store
+from livetally.llm.tables import join_group, store
 
 MIN_WORDS = 5
 
@@ -113,10 +113,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             ).alias("place"),
         )
     )
-    first = places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("places")).filter("places > 1")
     runs = (
-        places.join(first, "key")
-        .filter("place.row <> first.row or place.at <> first.at")
+        join_group(places, "key", "place.row", F.min("place").alias("first"), F.count("*").alias("places"))
+        .filter("places > 1 and (place.row <> first.row or place.at <> first.at)")
         .select(
             "place.row",
             (F.col("place.at") - _alike(F.col("place.before"), F.col("first.before"), min_words)).alias("from"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.session import run_folder, table_path
 
+KEY_PARTS = 64  # parts of a key's rows, one for each bit of a long
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of a source folder."""
@@ -18,6 +20,19 @@ def number_rows(frame: DataFrame) -> DataFrame:
     return frame.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
 
 
+def join_group(rows: DataFrame, key: str, other: str, *values: Column) -> DataFrame:
+    """Each row with aggregates over all rows of the same key as further columns.
+
+    The rows of a key are dealt out by the column ``other`` for the join, so that a key
+    which holds a large share of all rows keeps many tasks busy, not one.
+    """
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64(other), F.lit(KEY_PARTS)).cast("int"))
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_part"))).alias("_used")
+    groups = parted.groupBy(key).agg(*values, used)
+    parts = F.filter(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)), lambda part: F.getbit("_used", part) == 1)
+    return parted.join(groups.withColumn("_part", F.explode(parts)).drop("_used"), [key, "_part"]).drop("_part")
+
+
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 
