@@ -16,6 +16,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("source_dir", nargs="?", help="folder of document collections")
     parser.add_argument("--out", help="destination of the job's tables or result")
+    parser.add_argument("--salt", help="secret salt of the pseudonyms; default: LIVETALLY_SALT")
+    parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="time of an ingest; default: the clock")
+    parser.add_argument("--recent", type=int, help="months to go back from now; -1 for all")
+    parser.add_argument("--skip-current", action=argparse.BooleanOptionalAction, help="leave out the running month")
+    parser.add_argument("--pattern", help="months to promote and publish, such as '2022-0[4-6]'")
+    parser.add_argument("--first", help="first month of the statistics, YYYY-MM")
+    parser.add_argument("--last", help="last month of the statistics, YYYY-MM")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,13 +58,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from --list and a source folder")
     job = available[args.job]
     spark = SparkSession.builder.appName(f"livetally {args.job}").getOrCreate()
-    writes_itself = "out" in inspect.signature(job).parameters
-    if writes_itself and args.out:
-        result = job(spark, args.source_dir, out=args.out)
-    else:
-        result = job(spark, args.source_dir)
-        if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+    accepted = inspect.signature(job).parameters
+    options = {name: value for name, value in vars(args).items() if name in accepted and name != "source_dir" and value is not None}
+    result = job(spark, args.source_dir, **options)
+    if args.out and "out" not in accepted:
+        result.write.mode("overwrite").parquet(args.out)
     print(f"{args.job}: {result.count()} rows")
     return 0
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def publishing_salt(salt: str | None) -> str:
+    """The given salt, or else that of the environment variable LIVETALLY_SALT.
+    There is no default: whoever knows the salt can match pseudonyms to ids."""
+    found = salt or os.environ.get("LIVETALLY_SALT")
+    if not found:
+        raise ValueError("publishing needs a secret salt: pass one or set LIVETALLY_SALT")
+    return found
+
+
 def pseudonym(value: str | Column, salt: str) -> Column:
     """Lower-case hex SHA-1 of the UTF-8 bytes of the value followed by the
     salt. A null value gives null (``concat`` keeps nulls)."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from livetally.constants import CURRENCY_SYMBOLS, MEMBERSHIP_TENURE, TIER_BANDS, TIERS
 from livetally.operators.metrics_sql import EMOJI_SPAN, HISTORY, MASKED_MEMBERSHIP, REPLACEMENT, period_of
 
-SALT = "ember-salt-41"
+SALT = "ember-salt-41"  # that the statements below assume; a published job needs one of its own
 
 UTC_TS = """timezone('UTC', "timestamp")"""
 

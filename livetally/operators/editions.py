@@ -34,15 +34,21 @@ def superchats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
     return one_row_per_document(with_period(conform.superchat_rows(docs.where(within("timestamp", months)))))
 
 
+def _published_once(rows: DataFrame) -> DataFrame:
+    """One row per document. Rows that still have copies carry ``_id``; these go
+    after publishing, so that lengths are shuffled and no message text."""
+    return one_row_per_document(rows) if "_id" in rows.columns else rows
+
+
 def standard_chats(chats: DataFrame, salt: str) -> DataFrame:
     """Standard chats from Raw chats (with or without ``period``): rows from
     the history start on."""
-    return privacy.publish_chats(since_history(chats), salt)
+    return _published_once(privacy.publish_chats(since_history(chats), salt))
 
 
 def standard_superchats(superchats: DataFrame, salt: str) -> DataFrame:
     """Standard superchats from Raw superchats: rows from the history start on."""
-    return privacy.publish_superchats(since_history(superchats), salt)
+    return _published_once(privacy.publish_superchats(since_history(superchats), salt))
 
 
 def row_count(df: DataFrame, **labels: str | None) -> DataFrame:

@@ -39,20 +39,22 @@ def decode_tier(docs: DataFrame) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame, *columns) -> DataFrame:
+    """The columns, once per document when rows still have copies and ``_id``."""
+    return rows.select("_id", *columns).distinct().drop("_id") if "_id" in rows.columns else rows.select(*columns)
+
+
 def weigh_impact(superchats: DataFrame) -> DataFrame:
     """Impact weight from significance and the text length (null without
     text)."""
-    return superchats.select(
-        "id",
-        "significance",
-        impact_of("significance").alias("impact"),
-        code_points("body").alias("bodylength"),
+    return _once(
+        superchats, "id", "significance", impact_of("significance").alias("impact"), code_points("body").alias("bodylength")
     )
 
 
 def measure_body_length(superchats: DataFrame) -> DataFrame:
     """Text length in code points, null without text."""
-    return superchats.select("id", code_points("body").alias("bodyLength"))
+    return _once(superchats, "id", code_points("body").alias("bodyLength"))
 
 
 def tier_by_amount(superchats: DataFrame) -> DataFrame:

@@ -72,6 +72,16 @@ def select_months(
     return months
 
 
+def month_span(first: str, last: str) -> list[Month]:
+    """Every month from one 'YYYY-MM' month to another, both included."""
+    lo, end = (datetime.strptime(month, "%Y-%m").replace(tzinfo=timezone.utc) for month in (first, last))
+    months = []
+    while lo <= end:
+        months.append((f"{lo:%Y-%m}", lo, next_month(lo)))
+        lo = next_month(lo)
+    return months
+
+
 def months_frame(spark: SparkSession, months: list[Month]) -> DataFrame:
     """The months of a run as a small DataFrame (period, lo, hi)."""
     return spark.createDataFrame(months, MONTHS_SCHEMA)

@@ -4,8 +4,10 @@ approximate chat statistics."""
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livetally.constants import HISTORY_START
@@ -18,19 +20,24 @@ REQUIRED_CHAT_FIELDS = (
 )
 
 
+def _missing_field() -> Column:
+    return reduce(or_, (F.col(name).isNull() for name in REQUIRED_CHAT_FIELDS))
+
+
+def _before(start: datetime) -> Column:
+    return F.coalesce(F.col("timestamp") < F.lit(start), F.lit(False))
+
+
 def chat_problems(docs: DataFrame, start: datetime = HISTORY_START) -> DataFrame:
     """One row per (document ``_id``, problem) with the number of rows that
     carry the ``_id``: 'repeated', 'no message', 'missing field' and
     'before history'. Per-row tests are reduced per ``_id`` in one grouping
     that Spark combines map-side."""
-    missing = F.lit(False)
-    for name in REQUIRED_CHAT_FIELDS:
-        missing = missing | F.col(name).isNull()
     per_doc = docs.groupBy("_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(F.col("message").isNull()).alias("no_message"),
-        F.max(missing).alias("missing_field"),
-        F.max(F.coalesce(F.col("timestamp") < F.lit(start), F.lit(False))).alias("before_history"),
+        F.max(_missing_field()).alias("missing_field"),
+        F.max(_before(start)).alias("before_history"),
     )
     problems = F.array_compact(
         F.array(
@@ -43,11 +50,10 @@ def chat_problems(docs: DataFrame, start: datetime = HISTORY_START) -> DataFrame
     return per_doc.select("_id", F.explode(problems).alias("problem"), "copies")
 
 
-def valid_chat_documents(docs: DataFrame, problems: DataFrame) -> DataFrame:
+def valid_chat_documents(docs: DataFrame, start: datetime = HISTORY_START) -> DataFrame:
     """Documents that ingest keeps whole: one copy of each document without a
     'no message', 'missing field' or 'before history' problem."""
-    rejected = problems.where(F.col("problem") != F.lit("repeated")).select("_id").distinct()
-    return docs.distinct().join(rejected, "_id", "left_anti")
+    return docs.where(~(F.col("message").isNull() | _missing_field() | _before(start))).distinct()
 
 
 def late_document_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -6,14 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from livetally.functions.privacy import publishing_salt
 from livetally.functions.text import flatten_runs, replace_custom_emoji
 from livetally.operators import conform, metrics, moderation, money, quality
 from livetally.session import configure, run_folder
 from livetally.sources.documents import Sources
 from livetally.sources.tables import read_snapshot, write_snapshot
 
-STANDARD_SALT = "ember-salt-41"
-
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
     configure(spark)
@@ -86,12 +85,12 @@ def decode_tier_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weigh_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impact weight and text length of every paid message."""
-    return money.weigh_impact(_superchats(_src(spark, source_dir), ["id", "significance", "body"]))
+    return money.weigh_impact(conform.superchat_rows(_src(spark, source_dir).superchat_docs))
 
 
 def measure_body_length_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text length of every paid message in code points, null without text."""
-    return money.measure_body_length(_superchats(_src(spark, source_dir), ["id", "body"]))
+    return money.measure_body_length(conform.superchat_rows(_src(spark, source_dir).superchat_docs))
 
 
 def tier_by_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +143,7 @@ def first_deletion_events_job(spark: SparkSession, source_dir: str) -> DataFrame
     return moderation.first_deletion_events(conform.conform_deletions(_src(spark, source_dir).deletion_docs))
 
 
-def pseudonymize_authors_job(spark: SparkSession, source_dir: str, salt: str = STANDARD_SALT) -> DataFrame:
+def pseudonymize_authors_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """Every author id of chats, paid messages and bans with its pseudonym."""
     from livetally.operators.privacy import pseudonymize_authors
 
@@ -154,7 +153,7 @@ def pseudonymize_authors_job(spark: SparkSession, source_dir: str, salt: str = S
         .unionByName(src.superchat_docs.select("authorChannelId"))
         .unionByName(src.ban_docs.select(F.col("channelId").alias("authorChannelId")))
     )
-    return pseudonymize_authors(ids, salt)
+    return pseudonymize_authors(ids, publishing_salt(salt))
 
 
 def validate_chat_documents_job(
@@ -168,7 +167,7 @@ def validate_chat_documents_job(
     problems = quality.chat_problems(src.chat_docs)
     write_snapshot(problems, f"{out}/quarantine")
     stored = read_snapshot(spark, f"{out}/quarantine", problems.schema)
-    write_snapshot(quality.valid_chat_documents(src.chat_docs, stored), f"{out}/valid")
+    write_snapshot(quality.valid_chat_documents(src.chat_docs), f"{out}/valid")
     return stored
 
 

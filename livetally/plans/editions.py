@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from livetally import schemas
 from livetally.constants import HISTORY_START
+from livetally.functions.privacy import publishing_salt
 from livetally.functions.time import utc_period
 from livetally.operators import conform, editions, metrics, privacy
 from livetally.operators.months import Month, months_frame, select_months, within
-from livetally.plans.metrics import history_chats
+from livetally.plans.metrics import history_chats, history_superchats
 from livetally.plans.roster import channel_index
 from livetally.session import configure, run_folder
 from livetally.sources.csv import read_csv_table, write_csv_table
@@ -37,9 +38,8 @@ from livetally.sources.tables import (
     write_snapshot,
 )
 
-STANDARD_SALT = "ember-salt-41"
-
-# Default "now" of the ingest jobs: 2022-10-05T00:00:00Z.
+# When the collection ended, the "now" of ingest jobs that are called without one.
+# The command line uses the clock.
 RUN_NOW = datetime(2022, 10, 5, tzinfo=timezone.utc)
 
 FACT_SCHEMAS = {"chats": schemas.CHATS, "superchats": schemas.SUPERCHATS}
@@ -63,18 +63,14 @@ def _periods(months: list[Month]) -> list[str]:
 def ingest_chats(spark: SparkSession, src: Sources, raw: str, months: list[Month]) -> str:
     """Replace the selected months of the Raw chat table."""
     path = f"{raw}/chats"
-    if months:
-        rows = editions.chats_of_months(src.chat_docs, months)
-        write_months(rows, path, _periods(months))
+    write_months(editions.chats_of_months(src.chat_docs, months), path, _periods(months))
     return path
 
 
 def ingest_superchats(spark: SparkSession, src: Sources, raw: str, months: list[Month]) -> str:
     """Replace the selected months of the Raw superchat table."""
     path = f"{raw}/superchats"
-    if months:
-        rows = editions.superchats_of_months(src.superchat_docs, months)
-        write_months(rows, path, _periods(months))
+    write_months(editions.superchats_of_months(src.superchat_docs, months), path, _periods(months))
     return path
 
 
@@ -214,13 +210,21 @@ def promote_complete_edition_job(
 # Standard edition ---------------------------------------------------------
 
 
+def _publish_months(rows: DataFrame, path: str, regex: str | None = None) -> None:
+    """Replace the stored months matching the pattern, those without rows included."""
+    write_months(rows, path, stored_months(rows.sparkSession, path, regex))
+
+
 def publish_standard(spark: SparkSession, chats: DataFrame, superchats: DataFrame, bans: DataFrame,
-                     deletions: DataFrame, standard: str, salt: str) -> dict[str, str]:
-    """Write the Standard edition from one-per-document Raw rows with a
-    ``period``: facts by month, moderation whole."""
+                     deletions: DataFrame, standard: str, salt: str, pattern: str = "*") -> dict[str, str]:
+    """Write the Standard edition from Raw rows with a ``period``: facts by
+    month, moderation whole. Of the months matching the pattern, those that the
+    Raw rows no longer have are emptied; the other months stay as they are."""
+    regex = glob_to_regex(pattern)
+    of_months = lambda rows: rows.where(F.col("period").rlike(regex))
     paths = {t: f"{standard}/{t}" for t in ("chats", "superchats", "ban_events", "deletion_events")}
-    write_months(editions.standard_chats(chats, salt), paths["chats"])
-    write_months(editions.standard_superchats(superchats, salt), paths["superchats"])
+    _publish_months(editions.standard_chats(of_months(chats), salt), paths["chats"], regex)
+    _publish_months(editions.standard_superchats(of_months(superchats), salt), paths["superchats"], regex)
     write_snapshot(privacy.publish_bans(bans, salt), paths["ban_events"])
     write_snapshot(privacy.publish_deletions(deletions), paths["deletion_events"])
     return paths
@@ -237,26 +241,15 @@ def _standard_counts(spark: SparkSession, paths: dict[str, str], **labels) -> li
     return out
 
 
-def _raw_rows(spark: SparkSession, src: Sources) -> tuple[DataFrame, DataFrame]:
-    """One-per-document chats and superchats from the history start, with
-    their month, computed from the documents without storing them."""
-    since = metrics.since_history
-    return (
-        editions.one_row_per_document(metrics.with_period(conform.chat_rows(since(src.chat_docs)))),
-        editions.one_row_per_document(metrics.with_period(conform.superchat_rows(since(src.superchat_docs)))),
-    )
-
-
 def publish_standard_edition_job(
-    spark: SparkSession, source_dir: str, out: str | None = None, salt: str = STANDARD_SALT
+    spark: SparkSession, source_dir: str, out: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Publish the Standard edition from the documents and report each
     table's row count."""
     src = _src(spark, source_dir)
-    chats, superchats = _raw_rows(spark, src)
     paths = publish_standard(
-        spark, chats, superchats, conform.conform_bans(src.ban_docs), conform.conform_deletions(src.deletion_docs),
-        out or run_folder(spark, "standard"), salt,
+        spark, history_chats(src), history_superchats(src), conform.conform_bans(src.ban_docs), conform.conform_deletions(src.deletion_docs),
+        out or run_folder(spark, "standard"), publishing_salt(salt),
     )
     return editions.stack(_standard_counts(spark, paths))
 
@@ -266,31 +259,29 @@ def _all_history(df: DataFrame) -> DataFrame:
 
 
 def publish_chats_job(spark: SparkSession, source_dir: str, out: str | None = None,
-                      salt: str = STANDARD_SALT) -> DataFrame:
+                      salt: str | None = None) -> DataFrame:
     """Write Standard chats by month and return them as stored."""
     src = _src(spark, source_dir)
     path = out or run_folder(spark, "standard-chats")
-    chats, _ = _raw_rows(spark, src)
-    write_months(editions.standard_chats(chats, salt), path)
+    _publish_months(editions.standard_chats(history_chats(src), publishing_salt(salt)), path)
     return read_months(spark, path, schemas.STANDARD_CHATS).drop("period")
 
 
 def publish_superchats_job(spark: SparkSession, source_dir: str, out: str | None = None,
-                           salt: str = STANDARD_SALT) -> DataFrame:
+                           salt: str | None = None) -> DataFrame:
     """Write Standard superchats by month and return them as stored."""
     src = _src(spark, source_dir)
     path = out or run_folder(spark, "standard-superchats")
-    _, superchats = _raw_rows(spark, src)
-    write_months(editions.standard_superchats(superchats, salt), path)
+    _publish_months(editions.standard_superchats(history_superchats(src), publishing_salt(salt)), path)
     return read_months(spark, path, schemas.STANDARD_SUPERCHATS).drop("period")
 
 
 def publish_bans_job(spark: SparkSession, source_dir: str, out: str | None = None,
-                     salt: str = STANDARD_SALT) -> DataFrame:
+                     salt: str | None = None) -> DataFrame:
     """Write the Standard ban table whole and return it as stored."""
     src = _src(spark, source_dir)
     path = out or run_folder(spark, "standard-bans")
-    write_snapshot(privacy.publish_bans(conform.conform_bans(src.ban_docs), salt), path)
+    write_snapshot(privacy.publish_bans(conform.conform_bans(src.ban_docs), publishing_salt(salt)), path)
     return read_snapshot(spark, path, schemas.BANS)
 
 
@@ -302,12 +293,12 @@ def publish_deletions_job(spark: SparkSession, source_dir: str, out: str | None
     return read_snapshot(spark, path, schemas.DELETIONS)
 
 
-def stats_from_standard_job(spark: SparkSession, source_dir: str, salt: str = STANDARD_SALT) -> DataFrame:
+def stats_from_standard_job(spark: SparkSession, source_dir: str, salt: str | None = None) -> DataFrame:
     """The monthly chat and moderation statistics computed from Standard
     rows, as a public user of that edition computes them. The rows are
     derived from the documents in flight; copies of a document are removed
     after projecting to the few Standard columns."""
-    src = _src(spark, source_dir)
+    src, salt = _src(spark, source_dir), publishing_salt(salt)
     chats = privacy.publish_chats(history_chats(src), salt)
     bans = privacy.publish_bans(conform.ban_events(src.ban_docs), salt)
     deletions = privacy.publish_deletions(conform.deletion_events(src.deletion_docs))
@@ -363,12 +354,13 @@ def build_editions_job(
     recent: int = -1,
     skip_current: bool = False,
     pattern: str = "*",
-    salt: str = STANDARD_SALT,
+    salt: str | None = None,
 ) -> DataFrame:
     """Builds the Raw, Complete, Standard and Elements editions into one
     folder and reports the rows of every written table. The later editions
-    are computed from the stored Raw tables, which hold each document once."""
-    src = _src(spark, source_dir)
+    are computed from the stored Raw tables, which hold each document once, and
+    cover the months matching the pattern."""
+    src, salt = _src(spark, source_dir), publishing_salt(salt)
     root = out or run_folder(spark, "editions")
     raw, complete, standard, elements = (f"{root}/{e}" for e in ("raw", "complete", "standard", "elements"))
     months = select_months(now, recent, skip_current)
@@ -377,11 +369,12 @@ def build_editions_job(
     snapshots = ingest_moderation(src, raw)
     promote(spark, raw, complete, pattern)
 
-    chats = _read_fact(spark, facts["chats"], "chats")
-    superchats = _read_fact(spark, facts["superchats"], "superchats")
+    chosen = glob_to_regex(pattern)
+    chats = read_months(spark, facts["chats"], schemas.CHATS, chosen)
+    superchats = read_months(spark, facts["superchats"], schemas.SUPERCHATS, chosen)
     bans = read_snapshot(spark, snapshots["ban_events"], schemas.BANS)
     deletions = read_snapshot(spark, snapshots["deletion_events"], schemas.DELETIONS)
-    standard_paths = publish_standard(spark, chats, superchats, bans, deletions, standard, salt)
+    standard_paths = publish_standard(spark, chats, superchats, bans, deletions, standard, salt, pattern)
 
     tables = {
         "channels": (channel_index(src), schemas.CHANNELS),

@@ -14,6 +14,7 @@ from livetally import schemas
 from livetally.operators import conform, metrics
 from livetally.operators.audience import member_retention
 from livetally.operators.moderation import moderation_response_time
+from livetally.operators.months import Month, month_span
 from livetally.operators.money import revenue_by_currency
 from livetally.operators.roster import restrict_to
 from livetally.session import configure, run_folder
@@ -21,6 +22,11 @@ from livetally.sources.csv import read_csv_table, write_csv_table
 from livetally.sources.documents import Sources
 
 
+def chosen_months(first: str | None, last: str | None) -> list[Month] | None:
+    """The months from ``first`` to ``last``; one alone names a single month, none all of them."""
+    return month_span(first or last, last or first) if first or last else None
+
+
 def history_chats(src: Sources) -> DataFrame:
     """Conformed chat rows from the history start on, with their month. The
     rows keep ``_id`` and copies; the metric operators remove copies after
@@ -62,21 +68,26 @@ def publish_csv(spark: SparkSession, df: DataFrame, schema, name: str, out: str
     return read_csv_table(spark, out, schema)
 
 
-def chat_stats_job(spark: SparkSession, source_dir: str, out: str | None = None, mode: str = "overwrite") -> DataFrame:
+def chat_stats_job(
+    spark: SparkSession, source_dir: str, out: str | None = None, mode: str = "overwrite",
+    first: str | None = None, last: str | None = None,
+) -> DataFrame:
     """Monthly chat, member and moderation counts per channel, published as
-    the Elements chat statistics CSV."""
+    the Elements chat statistics CSV. ``first`` and ``last`` ('YYYY-MM') choose
+    the months to read, for example to append the newest one."""
     configure(spark)
-    stats = compute_chat_stats(Sources(spark, source_dir))
+    stats = compute_chat_stats(Sources(spark, source_dir, chosen_months(first, last)))
     return publish_csv(spark, stats, schemas.CHAT_STATS, "chat_stats", out, mode)
 
 
 def superchat_stats_job(
-    spark: SparkSession, source_dir: str, out: str | None = None, mode: str = "overwrite"
+    spark: SparkSession, source_dir: str, out: str | None = None, mode: str = "overwrite",
+    first: str | None = None, last: str | None = None,
 ) -> DataFrame:
     """Monthly revenue per channel, published as the Elements superchat
-    statistics CSV."""
+    statistics CSV. ``first`` and ``last`` choose the months to read."""
     configure(spark)
-    stats = compute_superchat_stats(Sources(spark, source_dir))
+    stats = compute_superchat_stats(Sources(spark, source_dir, chosen_months(first, last)))
     return publish_csv(spark, stats, schemas.SUPERCHAT_STATS, "superchat_stats", out, mode)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from livetally import schemas
+from livetally.operators.months import Month, within
 from livetally.session import table_path
 
 COLLECTIONS: dict[str, StructType] = {
@@ -26,14 +27,20 @@ def read_collection(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(COLLECTIONS[name]).parquet(table_path(root, name))
 
 
+DATED = ("chat_docs", "superchat_docs", "ban_docs", "deletion_docs")
+
+
 class Sources:
-    """The collections of one source folder."""
+    """The collections of one source folder. With ``months``, the dated ones
+    hold these months only; the range reaches the scan as a pushed filter."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, months: list[Month] | None = None):
         self.spark = spark
         self.root = root
+        self.months = months
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLLECTIONS:
-            return read_collection(self.spark, self.root, name)
+            rows = read_collection(self.spark, self.root, name)
+            return rows if self.months is None or name not in DATED else rows.where(within("timestamp", self.months))
         raise AttributeError(name)

@@ -10,8 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from livetally.operators.documents_sql import SALT
 from livetally.session import configure
 
+os.environ["LIVETALLY_SALT"] = SALT  # made up for the tests
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

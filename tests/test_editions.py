@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from livetally import schemas
+from livetally.operators import conform
 from livetally.operators import editions_sql as sql
-from livetally.operators.months import select_months
+from livetally.operators.months import month_span, select_months
 from livetally.plans import editions as jobs
+from livetally.plans.metrics import history_chats, history_superchats
+from livetally.sources.documents import Sources
 from livetally.sources.tables import read_months
 
 from oracle import assert_same, spark_rows
@@ -172,3 +175,33 @@ def test_failed_write_keeps_the_stored_month(spark):
     with pytest.raises(Exception, match="stopped"):
         write_months(failing, path, ["2022-01"])
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "2022-01")]
+
+
+def test_months_gone_from_the_source_leave_the_standard_edition(spark, sf0001):
+    standard = tempfile.mkdtemp(prefix="standard-") + "/tables"
+    whole = Sources(spark, sf0001)
+    bans, deletions = conform.conform_bans(whole.ban_docs), conform.conform_deletions(whole.deletion_docs)
+    for source in (whole, Sources(spark, sf0001, month_span("2022-01", "2022-05"))):
+        paths = jobs.publish_standard(
+            spark, history_chats(source), history_superchats(source), bans, deletions, standard, "made-up salt"
+        )
+    stored = read_months(spark, paths["chats"], schemas.STANDARD_CHATS)
+    assert stored.agg(F.min("period"), F.max("period")).first() == ("2022-01", "2022-05")
+
+
+def test_month_pattern_reaches_every_edition(spark, sf0001):
+    rows = jobs.build_editions_job(spark, sf0001, pattern="2022-06").collect()
+    counts = {(r.edition, r.target): r.rows for r in rows}
+    assert 0 < counts["complete", "chats"] == counts["standard", "chats"] < counts["raw", "chats"]
+
+
+def test_publishing_needs_a_salt(spark, sf0001, monkeypatch):
+    monkeypatch.delenv("LIVETALLY_SALT")
+    for job in (jobs.publish_chats_job, jobs.publish_bans_job, jobs.build_editions_job):
+        with pytest.raises(ValueError, match="salt"):
+            job(spark, sf0001)
+
+
+def test_no_selected_month_gives_no_rows(spark, sf0001):
+    before_history = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    assert jobs.ingest_chat_months_job(spark, sf0001, now=before_history, recent=-1).count() == 0

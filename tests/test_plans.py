@@ -9,6 +9,7 @@ import io
 
 import pytest
 
+from livetally.operators.editions import standard_chats, standard_superchats
 from livetally.plans import documents, editions, metrics, roster
 from livetally.sources.documents import Sources
 
@@ -64,6 +65,31 @@ def test_roster_is_applied_before_aggregation(spark, sf0001):
     assert "LeftSemi" in plan
 
 
+def test_one_month_studies_read_one_month(spark, sf0001):
+    plan = plan_of(roster.split_cohorts_job(spark, sf0001))
+    assert "GreaterThanOrEqual(timestamp,2022-06-01" in plan and "LessThan(timestamp,2022-07-01" in plan
+
+
+def test_message_text_is_not_shuffled(spark, sf0001):
+    src = Sources(spark, sf0001)
+    plans = [
+        documents.weigh_impact_job(spark, sf0001),
+        documents.measure_body_length_job(spark, sf0001),
+        standard_chats(metrics.history_chats(src), "made-up salt"),
+        standard_superchats(metrics.history_superchats(src), "made-up salt"),
+    ]
+    for plan in map(plan_of, plans):
+        dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+        assert dealt and not any("message#" in line or "body#" in line for line in dealt)
+
+
+def test_months_are_appended_alone(spark, sf0001):
+    stats = {name: spark_rows(metrics.chat_stats_job(spark, sf0001, **months)) for name, months in (
+        ("all", {}), ("one", {"first": "2022-05"}), ("two", {"first": "2022-05", "last": "2022-06"}))}
+    for name, months in (("one", {"2022-05"}), ("two", {"2022-05", "2022-06"})):
+        assert stats[name] == [row for row in stats["all"] if months & set(map(str, row))]
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
