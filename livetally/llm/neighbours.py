@@ -2,8 +2,8 @@
 
 Spark deals distinct vectors out to shards of bounded size. In each shard NN-descent
 builds a neighbour graph: neighbours of neighbours become neighbours if they are
-nearer, round after round. A query enters every shard's graph at some nodes and
-walks on to the neighbours of the nearest ones seen; the shards' results are merged.
+nearer, round after round. A query enters every shard's graph at nodes that link to all
+others and walks on to the neighbours of the nearest ones seen; the shards' results are merged.
 """
 
 from __future__ import annotations
@@ -82,6 +82,20 @@ def neighbour_graph(vectors: np.ndarray, degree: int = DEGREE, rounds: int = ROU
     return np.concatenate([graph, _linked_from(graph, degree)], axis=1)
 
 
+def entry_nodes(graph: np.ndarray) -> np.ndarray:
+    """Nodes that every other node is a neighbour of, so that no cluster is out of reach.
+
+    Clusters with more members than a node has neighbours are seldom linked to each other.
+    """
+    linked = np.zeros(len(graph) + 1, dtype=bool)  # one more for -1
+    entries = []
+    for node in range(len(graph)):
+        if not linked[node]:
+            entries.append(node)
+            linked[graph[node]] = True
+    return np.array(entries, dtype=np.int32)
+
+
 def search_graph(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, count: int, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Greedy search: numbers and scores of near vectors for each query, best first.
 
@@ -89,7 +103,7 @@ def search_graph(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, co
     """
     beam = min(max(beam, count), len(vectors))
     ids, scores = [], []
-    entries = np.linspace(0, len(vectors) - 1, beam).astype(np.int32)
+    entries = entry_nodes(graph)
     for low in range(0, len(queries), CHUNK):
         wanted = queries[low : low + CHUNK]
         rows = np.arange(len(wanted))[:, None]
