@@ -93,7 +93,7 @@ def find_matches(docs: DataFrame) -> DataFrame:
     placed = (
         found.withColumn("end", F.sum(F.col("before.length") + length).over(in_order).cast("int"))
         .withColumn("start", F.col("end") - length)
-        .withColumn("contexts", F.when(F.col("kind") == LEARNED, F.filter(sides, lambda side: F.length(side) > 2)))
+        .withColumn("contexts", F.when(F.col("kind").isNotNull(), F.filter(sides, lambda side: F.length(side) > 2)))
         .filter(F.col("kind").isNull() | _valid(F.col("kind"), F.col("value")))
     )
     fixed = F.col("rank").between(0, len(FORMATS) - 1)
@@ -107,8 +107,8 @@ def find_matches(docs: DataFrame) -> DataFrame:
 def reliable_tokens(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Tokens outside the seeds that reliable patterns surround, as (value, score).
 
-    ``places`` has value, context and known for each place of a token. Patterns are
-    scored over distinct tokens, so a copied text counts once.
+    ``places`` has value, context and known (whether it is a seed) for each place of a seed
+    or token. Patterns are scored over distinct values, so a copied text counts once.
     """
     edges = store(places.groupBy("value", "context").agg(F.max("known").alias("known")), "contexts")
     found = None
@@ -142,9 +142,10 @@ def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     each have their own.
     """
     matches = store(find_matches(docs), "matches")
-    tokens = matches.filter(F.col("kind") == LEARNED)
-    reliable = reliable_tokens(tokens.select("value", F.explode("contexts").alias("context"), "known"), rounds)
-    unseen = tokens.filter(~F.col("known")).join(reliable, "value", "left_semi")
+    tokens = matches.filter((F.col("kind") == LEARNED) & ~F.col("known"))
+    seed = F.col("kind") != LEARNED  # whole matches; the tokens within them have other words around them
+    places = matches.filter(seed | ~F.col("known")).select("value", F.explode("contexts").alias("context"), seed.alias("known"))
+    unseen = tokens.join(reliable_tokens(places, rounds), "value", "left_semi")
     reported = matches.filter(F.col("kind").isNull() | (F.col("kind") != LEARNED)).unionByName(unseen.select(*matches.columns))
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "rank", "end", "kind"))
     return reported.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(span)).alias("spans")).drop("row")
