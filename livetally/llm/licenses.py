@@ -4,13 +4,16 @@ Texts and license templates are cut into shingles of words. Overlapping windows
 of shingles get a MinHash signature, whose bands are looked up among those of the
 templates' windows. A template's window is so short that a copy with a fifth of its
 shingles changed still has one left whole, and equal windows share every band. What is
-retrieved counts if the text there holds enough of the template's shingles.
+retrieved counts if the text there holds enough of the template's shingles. Templates
+are whole license texts, sentences from them, and short notices; the last have so few
+shingles that each is looked up as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,10 @@ BANDS = 4
 BAND_ROWS = 2
 WINDOWS = (16, 4, 1)  # shingles; a template gets the first that fits into it five times, or the last
 NOTHING = np.iinfo(np.uint64).max
+MAP_BITS = 24
 
 # Notices by which works are licensed, without version numbers.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "released under the MIT license"),
     ("MIT", "licensed under the MIT license"),
     ("MIT", "distributed under the terms of the MIT license"),
@@ -53,8 +57,58 @@ TEMPLATES = (
     ("CC", "licensed under a Creative Commons"),
     ("CC0", "dedicated to the public domain under CC0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("Boost", "Distributed under the Boost Software License"),
 )
 
+# What licenses are called after "licensed under" and the like.
+CALLED = {
+    "MIT": ("MIT", "Expat license"),
+    "BSD": ("BSD", "2-clause BSD", "3-clause BSD", "new BSD", "modified BSD", "simplified BSD"),
+    "Apache": ("Apache License", "Apache Software License", "Apache 2", "Apache-2.0", "Apache v2"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv2", "LGPLv3"),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
+    "MPL": ("Mozilla Public License", "MPL"),
+    "EPL": ("Eclipse Public License", "EPL"),
+    "ISC": ("ISC",),
+    "zlib": ("zlib",),
+    "Boost": ("Boost Software License", "Boost License", "BSL-1.0"),
+    "Artistic": ("Artistic License",),
+    "GFDL": ("GNU Free Documentation License", "GFDL"),
+    "Unlicense": ("Unlicense",),
+    "CC0": ("CC0",),
+    "CC": ("Creative Commons",),
+    "CC BY": ("CC BY", "Creative Commons Attribution"),
+    "CC BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "CC BY-NC": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "CC BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "CC BY-NC-SA": ("CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    "CC BY-NC-ND": ("CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+}
+GRANTS = ("licensed under", "released under", "distributed under", "available under", "published under", "under the terms of")
+ARTICLES = ("", "the ", "a ", "an ")
+
+# Beginnings of identifiers after "SPDX-License-Identifier:".
+SPDX = {
+    "MIT": ("MIT",), "BSD": ("BSD", "0BSD"), "Apache": ("Apache",), "GPL": ("GPL",), "LGPL": ("LGPL",), "AGPL": ("AGPL",), "MPL": ("MPL",),
+    "EPL": ("EPL",), "ISC": ("ISC",), "zlib": ("Zlib",), "Boost": ("BSL",), "Artistic": ("Artistic",), "GFDL": ("GFDL",), "Unlicense": ("Unlicense",),
+    "CC0": ("CC0",), "CC BY": ("CC-BY",), "CC BY-SA": ("CC-BY-SA",), "CC BY-NC": ("CC-BY-NC",), "CC BY-ND": ("CC-BY-ND",),
+    "CC BY-NC-SA": ("CC-BY-NC-SA",), "CC BY-NC-ND": ("CC-BY-NC-ND",),
+}
+
+
+def _templates() -> tuple[tuple[str, str], ...]:
+    """Notices, all short forms and the whole texts in license_texts, whose files are called license-version."""
+    short = [(name, f"{grant} {article}{called}") for name, all_ in CALLED.items() for called in all_ for grant in GRANTS for article in ARTICLES]
+    tagged = [(name, f"SPDX-License-Identifier: {begin}") for name, all_ in SPDX.items() for begin in all_]
+    texts = sorted(files("livetally.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return (*NOTICES, *short, *tagged, *((file.name.split("-")[0], file.read_text(encoding="utf-8")) for file in texts))
+
+
+TEMPLATES = _templates()
+
 
 def window_keys(grams: np.ndarray, window: int) -> np.ndarray:
     """One row of keys for each band, with the key of the window from each shingle on."""
@@ -89,8 +143,8 @@ class Templates:
         self.widths = sorted({width for width, _ in self.size if width})
         self.maps = {}
         for window, places in self.places.items():
-            self.maps[window] = np.zeros(1 << 16, dtype=bool)
-            self.maps[window][np.array(list(places), dtype=np.uint64) >> np.uint64(48)] = True
+            self.maps[window] = np.zeros(1 << MAP_BITS, dtype=bool)
+            self.maps[window][np.array(list(places), dtype=np.uint64) >> np.uint64(64 - MAP_BITS)] = True
 
     def matches(self, texts: list[str | None], containment: float) -> list[list[tuple[str, int, int, float]]]:
         """For each text (license, first word, last word + 1, containment) of its notices."""
@@ -102,7 +156,7 @@ class Templates:
                 if (width, window) not in self.size:
                     continue
                 for keys in window_keys(grams, window):
-                    for at in np.flatnonzero(self.maps[window][keys >> np.uint64(48)]).tolist():
+                    for at in np.flatnonzero(self.maps[window][keys >> np.uint64(64 - MAP_BITS)]).tolist():
                         for number, offset in self.places[window].get(int(keys[at]), ()):
                             text, count = int(words.text[at]), len(self.shingles[number])
                             place = (text, at - offset, number)
