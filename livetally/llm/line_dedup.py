@@ -1,6 +1,6 @@
 """Removal of repeated lines and passages by winnowing over line hashes.
 
-A window is the shortest stretch of lines, from any line on, that holds
+A window is the shortest stretch of lines, from any line on or back, that holds
 ``min_words`` words. Its smallest line hash is a fingerprint, so every repeated
 passage of that many words has one wherever it stands. Spark joins each fingerprint
 with its first place; the match is extended both ways over equal lines, and the later
@@ -38,30 +38,33 @@ def _lines(text: Column) -> Column:
 def _fingerprints(lines: Column, min_words: int) -> Column:
     """The smallest line of each window, with the hash by which it is joined.
 
-    A line that has ``min_words`` words is joined by its own hash. A shorter one is
-    too common to tell passages apart and is joined by the hash of its window.
+    A line that has ``min_words`` words is joined by its own hash. Shorter ones are
+    too common to tell passages apart: from each a window reaches ahead and another one
+    back, and its smallest short line is joined by the hash of the whole window.
     """
 
-    def of_window(at: Column) -> Column:
-        ahead = F.slice(lines, at + 1, min_words)
+    def of_window(at: Column, near: Column, step: int) -> Column:
         nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("size"))
         longer = lambda sum_, line: F.struct((sum_.words + line.words).alias("words"), (sum_.size + 1).alias("size"))
-        reach = F.aggregate(ahead, nothing, lambda sum_, line: F.when(sum_.words >= min_words, sum_).otherwise(longer(sum_, line)))
+        reach = F.aggregate(near, nothing, lambda sum_, line: F.when(sum_.words >= min_words, sum_).otherwise(longer(sum_, line)))
 
         def smallest(window: Column) -> Column:
-            line = F.array_min(F.transform(window, lambda x, k: F.struct(x.hash, (at + k).alias("at"), x.words)))
-            return _let(
-                line,
-                lambda x: F.struct(x.at.alias("at"), F.when(x.words >= min_words, x.hash).otherwise(F.xxhash64(F.transform(window, lambda y: y.hash))).alias("key")),
-            )
+            short = F.transform(window, lambda x, k: F.when(x.words < min_words, F.struct(x.hash, (at + k * step).alias("at"))))
+            key = F.xxhash64(F.lit(step), F.transform(window, lambda x: x.hash))
+            return F.struct(F.array_min(short).at.alias("at"), key.alias("key"))
 
-        return _let(reach, lambda x: F.when(x.words >= min_words, _let(F.slice(ahead, 1, x.size), smallest)))
+        return _let(reach, lambda x: F.when(x.words >= min_words, _let(F.slice(near, 1, x.size), smallest)))
 
-    def fingerprint(at: Column) -> Column:
+    def ahead(at: Column) -> Column:
         alone = F.struct(at.alias("at"), lines[at].hash.alias("key"))
-        return F.when(lines[at].words >= min_words, alone).otherwise(of_window(at))
+        return F.when(lines[at].words >= min_words, alone).otherwise(of_window(at, F.slice(lines, at + 1, min_words), 1))
 
-    every = F.when(F.size(lines) > 0, F.transform(F.sequence(F.lit(0), F.size(lines) - 1), fingerprint))
+    def back(at: Column) -> Column:
+        behind = F.reverse(F.slice(lines, F.greatest(at + 2 - min_words, F.lit(1)), F.least(at + 1, F.lit(min_words))))
+        return F.when(lines[at].words < min_words, of_window(at, behind, -1))
+
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    every = F.when(F.size(lines) > 0, F.concat(F.transform(places, ahead), F.transform(places, back)))
     return F.array_distinct(F.filter(every, lambda x: x.isNotNull()))
 
 
