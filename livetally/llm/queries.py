@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.llm import decontamination, licenses, line_dedup, neighbours, packing, page_text, personal_data, quality, simhash, toxicity
+from livetally.llm import (
+    balanced_windows,
+    decontamination,
+    licenses,
+    line_dedup,
+    neighbours,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    simhash,
+    spelling,
+    toxicity,
+    whitening,
+)
 from livetally.llm.tables import read_table
 
 QUERIES = 20  # one in so many vectors is a query
@@ -100,3 +114,20 @@ def personal_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
     counts = [F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMATS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def pack_even_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each token piece of every document lies in training windows without padding."""
+    placed = balanced_windows.pack_evenly(read_table(spark, source_dir, "documents"), ranks_file())
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The more frequent form that each word of the documents is probably a variant of."""
+    return spelling.spelling_forms(spelling.count_words(read_table(spark, source_dir, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector along the 16 directions of largest variance, scaled to variance one."""
+    found = whitening.whiten(read_table(spark, source_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -20,17 +20,36 @@ def number_rows(frame: DataFrame) -> DataFrame:
     return frame.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
 
 
+def _deal_out(rows: DataFrame, key: str, other: str, *values: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with a part of their key, and for each key its aggregates and the bits of the parts in use."""
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64(other), F.lit(KEY_PARTS)).cast("int"))
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_part"))).alias("_used")
+    return parted, parted.groupBy(key).agg(*values, used)
+
+
+def _join_parts(parted: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
+    """Join what is known of each key to all of its parts."""
+    parts = F.filter(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)), lambda part: F.getbit("_used", part) == 1)
+    return parted.join(groups.withColumn("_part", F.explode(parts)).drop("_used"), [key, "_part"], how).drop("_part")
+
+
 def join_group(rows: DataFrame, key: str, other: str, *values: Column) -> DataFrame:
     """Each row with aggregates over all rows of the same key as further columns.
 
     The rows of a key are dealt out by the column ``other`` for the join, so that a key
     which holds a large share of all rows keeps many tasks busy, not one.
     """
-    parted = rows.withColumn("_part", F.pmod(F.xxhash64(other), F.lit(KEY_PARTS)).cast("int"))
-    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_part"))).alias("_used")
-    groups = parted.groupBy(key).agg(*values, used)
-    parts = F.filter(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)), lambda part: F.getbit("_used", part) == 1)
-    return parted.join(groups.withColumn("_part", F.explode(parts)).drop("_used"), [key, "_part"]).drop("_part")
+    parted, groups = _deal_out(rows, key, other, *values)
+    return _join_parts(parted, groups, key, "inner")
+
+
+def look_up(rows: DataFrame, key: str, other: str, table: DataFrame) -> DataFrame:
+    """Each row with the columns of ``table``'s row of the same key, null if there is none.
+
+    ``table`` has one row for each key. The rows of a key are dealt out as in `join_group`.
+    """
+    parted, groups = _deal_out(rows, key, other)
+    return _join_parts(parted, groups.join(table, key), key, "left")
 
 
 def store(frame: DataFrame, name: str) -> DataFrame:
