@@ -25,12 +25,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Place, hash and words of each line that isn't blank."""
+    """Place, hash, a second hash and words of each line that isn't blank."""
 
     def line(value: Column, at: Column) -> Column:
         value = F.trim(value)
-        words = F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit(""))) + 1
-        return F.struct(at.alias("at"), F.xxhash64(value).alias("hash"), F.when(value == "", 0).otherwise(words).alias("words"))
+        blanks = F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit("")))
+        words = F.when(value == "", 0).when(F.contains(value, F.lit("  ")), F.size(F.split(value, " +"))).otherwise(blanks + 1)
+        return F.struct(at.alias("at"), F.xxhash64(value).alias("hash"), F.hash(value).alias("check"), words.alias("words"))
 
     return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x.words > 0)
 
@@ -65,7 +66,7 @@ def _fingerprints(lines: Column, min_words: int) -> Column:
 
     places = F.sequence(F.lit(0), F.size(lines) - 1)
     every = F.when(F.size(lines) > 0, F.concat(F.transform(places, ahead), F.transform(places, back)))
-    return F.array_distinct(F.filter(every, lambda x: x.isNotNull()))
+    return F.filter(every, lambda x: x.isNotNull())
 
 
 def _short_lines(lines: Column, min_words: int) -> Column:
@@ -89,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Documents are read in order of doc_id, lines in order within each; the first copy of
     a passage stays. Passages are whole lines, compared without outer blanks; short lines
-    go only as part of one. Words are parted by blanks.
+    go only as part of one. Words are parted by blanks, one or several.
 
     ``docs`` has doc_id and text. Returns all its rows and columns, with the remaining lines as
     text and one more column, deleted_lines. A document may end up empty but is never
@@ -101,31 +102,33 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     stored = store(
         docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"), _lines(F.col("text")).alias("lines")), "lines"
     )
-    back = lambda at: F.reverse(F.slice("lines", F.greatest(at + 1 - min_words, F.lit(1)), F.least(at, F.lit(min_words))))
-    places = (
-        stored.select("row", F.col("doc.doc_id").alias("doc_id"), "lines", F.explode(_fingerprints(F.col("lines"), min_words)).alias("print"))
-        .select("row", "doc_id", "lines", "print.at", "print.key")
-        .select(
-            "key",
+    lines = F.col("lines")
+    back = lambda at: F.reverse(F.slice(lines, F.greatest(at + 1 - min_words, F.lit(1)), F.least(at, F.lit(min_words))))
+
+    def place(found: Column) -> Column:
+        return F.struct(
+            found.key.alias("key"),
             F.struct(
-                "doc_id",
-                "row",
-                "at",
-                _short_lines(back(F.col("at")), min_words).alias("before"),
-                _short_lines(F.slice("lines", F.col("at") + 2, min_words), min_words).alias("after"),
+                F.col("doc.doc_id").alias("doc_id"),
+                F.col("row").alias("row"),
+                found.at.alias("at"),
+                lines[found.at].check.alias("check"),
+                _short_lines(back(found.at), min_words).alias("before"),
+                _short_lines(F.slice(lines, found.at + 2, min_words), min_words).alias("after"),
             ).alias("place"),
         )
-    )
+
+    places = stored.select(F.inline(F.transform(_fingerprints(lines, min_words), place)))
     runs = (
         join_group(places, "key", "place.row", F.min("place").alias("first"), F.count("*").alias("places"))
-        .filter("places > 1 and (place.row <> first.row or place.at <> first.at)")
+        .filter("places > 1 and (place.row <> first.row or place.at <> first.at) and place.check = first.check")
         .select(
             "place.row",
             (F.col("place.at") - _alike(F.col("place.before"), F.col("first.before"), min_words)).alias("from"),
             (F.col("place.at") + _alike(F.col("place.after"), F.col("first.after"), min_words)).alias("to"),
         )
     )
-    repeated = runs.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("repeated"))
+    repeated = store(runs.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("repeated")), "repeated")
     text = F.col("doc.text")
 
     def remaining(lines: Column) -> Column:
