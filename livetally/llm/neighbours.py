@@ -180,7 +180,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
             return pd.DataFrame({"query": [], "node": [], "score": []})
         graph = graph.sort_values("node", ignore_index=True)
         vectors, queries = _matrix(graph["embedding"]), _matrix(wanted["embedding"])
-        ids, _ = search_graph(vectors, np.stack(graph["near"].to_numpy()), queries, neighbours + 1)
+        # The whole beam is kept until exact scores and vec_ids have decided between near-equal ones.
+        ids, _ = search_graph(vectors, np.stack(graph["near"].to_numpy()), queries, max(BEAM, neighbours + 1))
         query, place = np.nonzero(ids >= 0)
         node = ids[query, place]
         exact = np.zeros(len(node))
@@ -188,7 +189,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
         for low in range(0, len(node), 1 << 16):
             part = slice(low, low + (1 << 16))
             exact[part] = np.einsum("ij,ij->i", left[query[part]], right[node[part]])
-        return pd.DataFrame({"query": wanted["query"].to_numpy()[query], "node": graph["node"].to_numpy()[node], "score": exact})
+        ranked = np.full(ids.shape, -np.inf)
+        ranked[query, place] = exact
+        least = -np.sort(-ranked, axis=1)[:, min(neighbours, ids.shape[1] - 1)]
+        kept = exact >= least[query]
+        return pd.DataFrame({"query": wanted["query"].to_numpy()[query[kept]], "node": graph["node"].to_numpy()[node[kept]], "score": exact[kept]})
 
     found = (
         graphs.withColumn("block", every(blocks, "block"))
