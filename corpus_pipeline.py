@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and its result is written before the next
-one starts, so a lost executor repeats at most one stage.
+one starts, so a lost executor repeats at most one stage. Its work tables are deleted then.
+
+Null and empty texts pass every stage that doesn't reject them; repeated rows are near
+duplicates, of which one stays. Further columns are kept up to the packing, which returns
+token pieces. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from livetally.llm import decontamination, line_dedup, packing, quality, simhash
 from livetally.llm.queries import ranks_file
-from livetally.llm.tables import read_table, store
+from livetally.llm.tables import delete_folders, folders_made, read_table, store
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -52,6 +56,11 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token pieces of all documents that pass every stage, with their places in sequences."""
     docs = read_table(spark, source_dir, "documents")
+    finished: list[str] = []
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, source_dir), name)
+        with folders_made() as made:
+            docs = store(stage(spark, docs, source_dir), name)
+        *work, kept = made
+        delete_folders(spark, finished + work)
+        finished = [kept]
     return docs

@@ -180,7 +180,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WO
     """All rows and columns of ``docs`` whose text shares nothing with a benchmark item."""
     rows = store(number_rows(docs), "documents")
     shared = benchmark_overlap(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark, span)
-    hit = shared.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row"))
+    hit = store(shared.filter(F.size("spans") > 0).select(F.col("doc_id").alias("row")), "hits")
     return rows.join(hit, "row", "left_anti").select("doc.*")
 
 

@@ -184,4 +184,5 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int
     """One row of every group of near-equal texts: all columns of ``docs``, without the other rows."""
     rows = store(number_rows(docs), "documents")
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, distance)
-    return rows.join(groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+    copies = store(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row")), "copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from livetally.session import run_folder, table_path
 
 KEY_PARTS = 64  # parts of a key's rows, one for each bit of a long
 
+_recorders: list[list[str]] = []  # one for each open `folders_made` block
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of a source folder."""
@@ -59,6 +64,27 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     lost executor never causes them to run again, and row ids given before the
     write stay as they are.
     """
-    path = f"{run_folder(frame.sparkSession, name)}/rows"
-    frame.write.parquet(path)
+    folder = run_folder(frame.sparkSession, name)
+    for made in _recorders:
+        made.append(folder)
+    path = f"{folder}/rows"
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """The folders that `store` makes while the block runs, in order."""
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.remove(made)
+
+
+def delete_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that `store` made, once nothing is read from them any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
