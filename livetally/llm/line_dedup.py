@@ -25,13 +25,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Place, hash, a second hash and words of each line that isn't blank."""
+    """Hash, a second hash and words of each line that isn't blank."""
 
-    def line(value: Column, at: Column) -> Column:
+    def line(value: Column) -> Column:
         value = F.trim(value)
         blanks = F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit("")))
         words = F.when(value == "", 0).when(F.contains(value, F.lit("  ")), F.size(F.split(value, " +"))).otherwise(blanks + 1)
-        return F.struct(at.alias("at"), F.xxhash64(value).alias("hash"), F.hash(value).alias("check"), words.alias("words"))
+        return F.struct(F.xxhash64(value).alias("hash"), F.hash(value).alias("check"), words.alias("words"))
 
     return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x.words > 0)
 
@@ -128,14 +128,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             (F.col("place.at") + _alike(F.col("place.after"), F.col("first.after"), min_words)).alias("to"),
         )
     )
-    repeated = store(runs.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("repeated")), "repeated")
+    repeated = runs.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("repeated"))
     text = F.col("doc.text")
 
-    def remaining(lines: Column) -> Column:
-        deleted = F.transform("repeated", lambda k: F.col("lines")[k].at)
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
-        return F.trim(F.array_join(F.transform(kept, lambda k: lines[k]), "\n"))
+    def remaining(parts: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(parts) - 1)
+        filled = F.filter(every, lambda k: F.trim(parts[k]) != "")
+        kept = _let(filled, lambda places: F.array_except(every, F.transform("repeated", lambda k: places[k])))
+        return F.trim(F.array_join(F.transform(kept, lambda k: parts[k]), "\n"))
 
     shortened = F.when(F.col("repeated").isNull(), text).otherwise(_let(F.split(text, "\n"), remaining))
     columns = [shortened.alias("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns if name != "deleted_lines"]
-    return stored.join(repeated, "row", "left").select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("deleted_lines"))
+    # Broadcasting the deletions would only ever suit small inputs.
+    joined = stored.select("row", "doc").join(repeated.hint("merge"), "row", "left")
+    return joined.select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("deleted_lines"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from livetally.session import run_folder, table_path
 
 KEY_PARTS = 64  # parts of a key's rows, one for each bit of a long
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _recorders: list[list[str]] = []  # one for each open `folders_made` block
 
@@ -62,8 +63,10 @@ def store(frame: DataFrame, name: str) -> DataFrame:
 
     What is built on the result no longer depends on the steps before it, so a
     lost executor never causes them to run again, and row ids given before the
-    write stay as they are.
+    write stay as they are. From the first stored table on, the session frees the shuffle
+    files of every query at its end, as nothing reads them again.
     """
+    frame.sparkSession.conf.set(FREE_SHUFFLES, "true")
     folder = run_folder(frame.sparkSession, name)
     for made in _recorders:
         made.append(folder)
