@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,11 +56,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one job run under the shared checkpoint folder."""
+def _shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, made known to Spark's own checkpoints too."""
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The frame computed once and stored in the shared checkpoint folder, so
+    that later steps and lost executors never repeat what led to it."""
+    _shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one job run under the shared checkpoint folder."""
+    root = _shared_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
