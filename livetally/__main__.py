@@ -20,9 +20,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.plans import documents, editions, incremental, metrics, roster, streams
+from livetally.plans import community, documents, editions, incremental, metrics, roster, streams
 
-MODULES = (metrics, documents, roster, editions, incremental, streams)
+MODULES = (metrics, documents, roster, editions, incremental, streams, community)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

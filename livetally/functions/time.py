@@ -6,6 +6,7 @@ does not depend on the session time zone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -51,6 +52,11 @@ def in_outage(ts: str | Column, windows: Iterable[tuple[datetime | None, datetim
     return test
 
 
+def first_id(instant: datetime) -> str:
+    """A text before all document ids inserted from an instant on and after all earlier ones."""
+    return f"{math.ceil(instant.timestamp()):08x}"
+
+
 def insertion_time(doc_id: str | Column) -> Column:
     """Insertion instant of a document: the first eight hex digits of its id
     are whole seconds since 1970."""

@@ -33,21 +33,22 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def masked_membership(
-    membership: str | Column, timestamp: str | Column, outages: Windows = OUTAGE_WINDOWS
+    membership: str | Column, timestamp: str | Column, outages: Windows = OUTAGE_WINDOWS,
+    absent: str | None = NON_MEMBER,
 ) -> Column:
-    """An absent label becomes 'non-member'; inside an outage every label
+    """A null label becomes ``absent``; inside an outage every label
     becomes 'unknown'."""
     m = F.col(membership) if isinstance(membership, str) else membership
     ts = F.col(timestamp) if isinstance(timestamp, str) else timestamp
     return F.when(in_outage(ts, outages), F.lit(UNKNOWN_MEMBERSHIP)).otherwise(
-        F.coalesce(m, F.lit(NON_MEMBER))
+        F.coalesce(m, F.lit(absent).cast("string"))
     )
 
 
-def chat_rows(docs: DataFrame, outages: Windows = OUTAGE_WINDOWS) -> DataFrame:
+def chat_rows(docs: DataFrame, outages: Windows = OUTAGE_WINDOWS, absent: str | None = NON_MEMBER) -> DataFrame:
     """Conforms each chat document, keeping copies and ``_id``: drops chats
     without a message (an empty one stays), cleans custom emoji and fills
-    and masks membership."""
+    and masks membership, where null means ``absent``."""
     return docs.where(F.col("message").isNotNull()).select(
         F.col("_id"),
         F.col("timestamp"),
@@ -55,7 +56,7 @@ def chat_rows(docs: DataFrame, outages: Windows = OUTAGE_WINDOWS) -> DataFrame:
         F.col("authorName"),
         F.col("authorChannelId"),
         replace_custom_emoji("message").alias("body"),
-        masked_membership("membership", "timestamp", outages).alias("membership"),
+        masked_membership("membership", "timestamp", outages, absent).alias("membership"),
         F.col("isModerator"),
         F.col("isVerified"),
         F.col("isOwner"),

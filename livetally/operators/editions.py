@@ -4,7 +4,7 @@ copy and the pseudonymous Standard edition.
 Monthly fact tables are written partitioned by ``period``. Copies of a
 document are removed by a ``distinct`` that Spark combines map-side before
 its shuffle, so even a document repeated millions of times costs one row per
-task in the shuffle. Each task then writes one file per month it holds.
+task in the shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from livetally.constants import NON_MEMBER
 from livetally.operators import conform, privacy
 from livetally.operators.metrics import since_history, with_period
 from livetally.operators.months import Month, within
@@ -23,10 +24,10 @@ def one_row_per_document(rows: DataFrame) -> DataFrame:
     return rows.distinct().drop("_id")
 
 
-def chats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
+def chats_of_months(docs: DataFrame, months: list[Month], absent: str | None = NON_MEMBER) -> DataFrame:
     """Raw chats of the selected months with their ``period``. The month range
-    is tested on the documents, so it reaches the scan."""
-    return one_row_per_document(with_period(conform.chat_rows(docs.where(within("timestamp", months)))))
+    is tested on the documents, so it reaches the scan. A null membership means ``absent``."""
+    return one_row_per_document(with_period(conform.chat_rows(docs.where(within("timestamp", months)), absent=absent)))
 
 
 def superchats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:

@@ -16,19 +16,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livetally.functions.time import insertion_time, utc_period
+from livetally.functions.time import first_id, utc_period
 
 KEYS = ["channelId", "period"]
 
 
 def inserted_before(docs: DataFrame, cutoff: datetime) -> DataFrame:
     """Documents whose id says they were inserted before the cutoff."""
-    return docs.where(insertion_time("_id") < F.lit(cutoff))
+    return docs.where(F.col("_id") < F.lit(first_id(cutoff)))
 
 
 def inserted_since(docs: DataFrame, cutoff: datetime) -> DataFrame:
     """Documents whose id says they were inserted at or after the cutoff."""
-    return docs.where(insertion_time("_id") >= F.lit(cutoff))
+    return docs.where(F.col("_id") >= F.lit(first_id(cutoff)))
 
 
 def touched_keys(docs: DataFrame, channel: str = "originChannelId") -> DataFrame:

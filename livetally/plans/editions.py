@@ -23,14 +23,17 @@ from livetally.functions.privacy import publishing_salt
 from livetally.functions.time import utc_period
 from livetally.operators import conform, editions, metrics, privacy
 from livetally.operators.months import Month, months_frame, select_months, within
+from livetally.plans.incremental import ARRIVAL_CUTOFF
 from livetally.plans.metrics import history_chats, history_superchats
 from livetally.plans.roster import channel_index
 from livetally.session import configure, run_folder
-from livetally.sources.csv import read_csv_table, write_csv_table
+from livetally.sources.csv import read_csv_table, write_csv_months, write_csv_table
 from livetally.sources.documents import Sources
+from livetally.sources.exports import read_keyed_chat_exports
 from livetally.sources.tables import (
     check_schema,
     glob_to_regex,
+    is_directory,
     read_months,
     read_snapshot,
     stored_months,
@@ -178,11 +181,16 @@ def build_raw(spark: SparkSession, src: Sources, raw: str, now: datetime = RUN_N
 # Complete edition ---------------------------------------------------------
 
 
-def promote(spark: SparkSession, raw: str, complete: str, pattern: str = "*") -> None:
-    """Copy the Raw months matching the month pattern and both moderation
+def _chosen(pattern: str, months: list[Month] | None) -> str:
+    """A regular expression for the given months, or else for those matching a month pattern."""
+    return glob_to_regex(pattern) if months is None else f"^({'|'.join(_periods(months))})$"
+
+
+def promote(spark: SparkSession, raw: str, complete: str, pattern: str = "*", months: list[Month] | None = None) -> None:
+    """Copy the Raw months matching the month pattern (or those given) and both moderation
     tables into the Complete edition unchanged, after checking each against
-    its declared schema. Months outside the pattern are left as they are."""
-    regex = glob_to_regex(pattern)
+    its declared schema. All other months are left as they are."""
+    regex = _chosen(pattern, months)
     for table, schema in FACT_SCHEMAS.items():
         stored = spark.read.parquet(f"{raw}/{table}")
         check_schema(stored.drop("period"), schema, f"Raw {table}")
@@ -216,11 +224,12 @@ def _publish_months(rows: DataFrame, path: str, regex: str | None = None) -> Non
 
 
 def publish_standard(spark: SparkSession, chats: DataFrame, superchats: DataFrame, bans: DataFrame,
-                     deletions: DataFrame, standard: str, salt: str, pattern: str = "*") -> dict[str, str]:
+                     deletions: DataFrame, standard: str, salt: str, pattern: str = "*",
+                     months: list[Month] | None = None) -> dict[str, str]:
     """Write the Standard edition from Raw rows with a ``period``: facts by
-    month, moderation whole. Of the months matching the pattern, those that the
+    month, moderation whole. Of the months matching the pattern (or those given), those that the
     Raw rows no longer have are emptied; the other months stay as they are."""
-    regex = glob_to_regex(pattern)
+    regex = _chosen(pattern, months)
     of_months = lambda rows: rows.where(F.col("period").rlike(regex))
     paths = {t: f"{standard}/{t}" for t in ("chats", "superchats", "ban_events", "deletion_events")}
     _publish_months(editions.standard_chats(of_months(chats), salt), paths["chats"], regex)
@@ -343,6 +352,81 @@ def scan_month_range_job(
     )
 
 
+# Releases -----------------------------------------------------------------
+
+
+def release(spark: SparkSession, src: Sources, root: str, months: list[Month], salt: str) -> dict[str, str]:
+    """Carry months of the documents through all editions and both metric tables.
+
+    Replaces these months in the Raw, Complete and Standard facts, both moderation tables
+    whole, and then the months' metrics, computed from the stored Complete edition. A month
+    without documents ends up empty. Every step replaces what it writes, so a
+    release that stopped is repeated from the start and leaves each month once.
+    Returns the folders of the metric tables.
+    """
+    raw, complete, standard, elements = (f"{root}/{e}" for e in ("raw", "complete", "standard", "elements"))
+    ingest_chats(spark, src, raw, months)
+    ingest_superchats(spark, src, raw, months)
+    ingest_moderation(src, raw)
+    promote(spark, raw, complete, months=months)
+
+    periods = _periods(months)
+    chats, superchats = (_read_fact(spark, f"{complete}/{table}", table, periods) for table in FACT_SCHEMAS)
+    bans, deletions = (read_snapshot(spark, f"{complete}/{table}", schema) for table, schema in SNAPSHOT_SCHEMAS.items())
+    publish_standard(spark, chats, superchats, bans, deletions, standard, salt, months=months)
+
+    in_months = utc_period("timestamp").isin(periods)  # history starts within its first month, moderation before
+    tables = {
+        "chat_stats": (metrics.chat_stats(_all_history(chats), bans.where(in_months), deletions.where(in_months)), schemas.CHAT_STATS),
+        "superchat_stats": (metrics.superchat_stats(_all_history(superchats), src.rate_snapshot), schemas.SUPERCHAT_STATS),
+    }
+    for name, (stats, schema) in tables.items():
+        write_csv_months(stats.select(*schema.fieldNames()), f"{elements}/{name}", periods)
+    return {name: f"{elements}/{name}" for name in tables}
+
+
+def release_months_job(
+    spark: SparkSession,
+    source_dir: str,
+    out: str | None = None,
+    now: datetime = RUN_NOW,
+    recent: int = 2,
+    skip_current: bool = True,
+    first_release: datetime = ARRIVAL_CUTOFF,
+    salt: str | None = None,
+) -> DataFrame:
+    """Routine release of the selected months into all editions and the metric
+    tables. Where ``out`` has no metric tables yet, all months are released first from
+    the documents inserted before ``first_release``. Returns both stored metric tables joined."""
+    src, salt = _src(spark, source_dir), publishing_salt(salt)
+    root = out or run_folder(spark, "release")
+    if not is_directory(spark, f"{root}/elements/superchat_stats"):
+        release(spark, Sources(spark, source_dir, inserted_before=first_release), root, select_months(now, -1, False), salt)
+    paths = release(spark, src, root, select_months(now, recent, skip_current), salt)
+    return metrics.join_period_stats(
+        read_csv_table(spark, paths["chat_stats"], schemas.CHAT_STATS),
+        read_csv_table(spark, paths["superchat_stats"], schemas.SUPERCHAT_STATS),
+    )
+
+
+def ingest_exports(
+    spark: SparkSession,
+    exports: str,
+    out: str | None = None,
+    now: datetime = RUN_NOW,
+    recent: int = -1,
+    skip_current: bool = False,
+) -> DataFrame:
+    """Ingest chats from JSON-lines export files into the Raw chat table and
+    return the selected months as stored. Chats whose message isn't text are
+    dropped; an absent membership is a non-member's, an explicit null stays null."""
+    configure(spark)
+    months = select_months(now, recent, skip_current)
+    path = f"{out or run_folder(spark, 'raw')}/chats"
+    write_months(editions.chats_of_months(read_keyed_chat_exports(spark, exports), months, absent=None), path, _periods(months))
+    return _read_fact(spark, path, "chats", _periods(months))
+
+
 # All editions -------------------------------------------------------------
 
 

@@ -3,10 +3,14 @@ file per collection, read with their declared schemas."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from livetally import schemas
+from livetally.functions.time import first_id
 from livetally.operators.months import Month, within
 from livetally.session import table_path
 
@@ -32,15 +36,22 @@ DATED = ("chat_docs", "superchat_docs", "ban_docs", "deletion_docs")
 
 class Sources:
     """The collections of one source folder. With ``months``, the dated ones
-    hold these months only; the range reaches the scan as a pushed filter."""
+    hold these months only, and with ``inserted_before`` the documents that were
+    there at that instant; both ranges reach the scan as pushed filters."""
 
-    def __init__(self, spark: SparkSession, root: str, months: list[Month] | None = None):
+    def __init__(self, spark: SparkSession, root: str, months: list[Month] | None = None,
+                 inserted_before: datetime | None = None):
         self.spark = spark
         self.root = root
         self.months = months
+        self.inserted_before = inserted_before
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLLECTIONS:
             rows = read_collection(self.spark, self.root, name)
-            return rows if self.months is None or name not in DATED else rows.where(within("timestamp", self.months))
+            if name in DATED and self.months is not None:
+                rows = rows.where(within("timestamp", self.months))
+            if name in DATED and self.inserted_before is not None:
+                rows = rows.where(F.col("_id") < F.lit(first_id(self.inserted_before)))
+            return rows
         raise AttributeError(name)

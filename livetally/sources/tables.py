@@ -29,23 +29,30 @@ def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> N
     write thus keeps every stored month, and months not listed are never
     touched.
     """
-    spark = df.sparkSession
-    before = {month: _month_files(spark, path, month) for month in months or []}
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
-    empty = df.drop("period").limit(0)
-    for month, files in sorted(before.items()):
-        if _month_files(spark, path, month) == files:
-            empty.write.mode("overwrite").parquet(f"{path}/period={month}")
+    replace_folders(df, path, "period", months or [])
+
 
+def replace_folders(df: DataFrame, path: str, column: str, values: list[str], kind: str = "parquet", **options: str) -> None:
+    """Replace the folders ``<column>=<value>`` of a table that ``df`` has rows for,
+    and empty those of the listed values that it has none for.
 
-def _month_files(spark: SparkSession, path: str, month: str) -> set[str]:
-    """Names of a stored month's files, which every write makes anew."""
-    fs, folder = _filesystem(spark, f"{path}/period={month}")
+    The rows are dealt out by the column and by size before the write, so the number of
+    a folder's files follows its size and not the number of tasks.
+    """
+    spark = df.sparkSession
+    before = {value: _folder_files(spark, f"{path}/{column}={value}") for value in values}
+    writer = lambda rows: rows.write.format(kind).mode("overwrite").options(**options)
+    sized = df.hint("rebalance", F.col(column))
+    writer(sized).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
+    empty = df.drop(column).limit(0)
+    for value, files in sorted(before.items()):
+        if _folder_files(spark, f"{path}/{column}={value}") == files:
+            writer(empty).save(f"{path}/{column}={value}")
+
+
+def _folder_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of a folder's files, which every write makes anew."""
+    fs, folder = _filesystem(spark, path)
     return {status.getPath().getName() for status in fs.listStatus(folder)} - {"_SUCCESS"} if fs.exists(folder) else set()
 
 
