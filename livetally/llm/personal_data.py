@@ -1,11 +1,12 @@
 """Personal data in texts: fixed formats, and identifiers learned from their contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their format.
-They are the seeds of a bootstrapping: the words next to them are patterns, and patterns and
-identifier-like tokens form a graph. A pattern is as reliable as the share of its
-tokens that are known to be personal; a token is as reliable as the patterns around
-it. Reliable tokens join the seeds, and after some rounds the tokens found this way are
-reported too. Everything is made of built-in SQL functions.
+They are the seeds of a bootstrapping, as are strings that look like credentials: the words next
+to them are patterns, and patterns and identifier-like tokens form a graph. A pattern is as
+reliable as the share of its tokens that are seeds; a token is as reliable as the patterns
+around it. Reliable tokens join the seeds, and after some rounds the tokens found this way are
+reported too, credentials only where a reliable pattern confirms them. Everything is made
+of built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -25,11 +26,17 @@ FORMATS = {
 }
 LEARNED = "other"
 
-# A token with a digit among its first characters, such as a customer number or a key.
-TOKEN = r"(?<![A-Za-z0-9._/-])(?=[A-Za-z._/-]{0,24}[0-9])[A-Za-z0-9]++(?:[._/-]++[A-Za-z0-9]++)*+"
+# A token with a digit, such as a customer number or a key.
+TOKEN = r"(?<![A-Za-z0-9._/-])(?=[A-Za-z._/-]*+[0-9])[A-Za-z0-9]++(?:[._/-]++[A-Za-z0-9]++)*+"
 TOKEN_LENGTH = 8
 TOKEN_DIGITS = 4
-CONTEXT = 48  # characters that are searched for the next word on either side
+# Long mixtures of letters and digits look like passwords and keys, whatever stands around them.
+CREDENTIAL = r"^(?=.*[A-Za-z].*[A-Za-z].*[A-Za-z])(?=(?:[^0-9]*[0-9]){4})[A-Za-z0-9_-]{20,}$"
+
+# The word next to a match, with all that stands between them.
+WORD_BEFORE = r"(?<!\p{L})\p{L}++\P{L}*+$"
+WORD_AFTER = r"^\P{L}*+\p{L}++"
+NEAR = 48  # characters that hold the next word whole most of the time; all are searched where they don't
 
 ROUNDS = 3
 PATTERN_SUPPORT = 3  # known tokens that a pattern needs
@@ -37,15 +44,22 @@ RELIABLE = 0.8
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match with what stands before it: that text's length, end and beginning.
+    """Each match with what stands before it: that text's length, last word and first word.
 
     One more entry without a match has what stands after the last one.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def word(part: Column, near: Column, whole: str, pattern: str) -> Column:
+        close = F.regexp_extract(near, whole, 0)
+        return F.when(close != "", close).otherwise(F.regexp_extract(part, pattern, 0))
+
     between = F.transform(
         F.split(text, pattern, -1),
         lambda part: F.struct(
-            F.length(part).alias("length"), F.right(part, F.lit(CONTEXT)).alias("end"), F.left(part, F.lit(CONTEXT)).alias("begin")
+            F.length(part).alias("length"),
+            word(part, F.right(part, F.lit(NEAR)), r"(?<=\P{L})" + WORD_BEFORE, WORD_BEFORE).alias("end"),
+            word(part, F.left(part, F.lit(NEAR)), WORD_AFTER + r"(?=\P{L})", WORD_AFTER).alias("begin"),
         ),
     )
     return F.arrays_zip(values.alias("value"), between.alias("before"))
@@ -87,8 +101,8 @@ def find_matches(docs: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("row", "rank").orderBy("nth")
     length = F.coalesce(F.length("value"), F.lit(0))
-    left = F.regexp_extract(F.lower("before.end"), r"(\p{L}+[^\p{L}]*)$", 1)
-    right = F.regexp_extract(F.lower(F.lead("before.begin").over(in_order)), r"^([^\p{L}]*\p{L}+)", 1)
+    one_blank = lambda context: F.regexp_replace(F.lower(context), r"\s+", " ")
+    left, right = one_blank(F.col("before.end")), one_blank(F.lead("before.begin").over(in_order))
     sides = F.array(F.concat(F.lit("< "), F.trim(left)), F.concat(F.lit("> "), F.trim(right)))
     placed = (
         found.withColumn("end", F.sum(F.col("before.length") + length).over(in_order).cast("int"))
@@ -105,12 +119,13 @@ def find_matches(docs: DataFrame) -> DataFrame:
 
 
 def reliable_tokens(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Tokens outside the seeds that reliable patterns surround, as (value, score).
+    """Tokens that reliable patterns surround, as (value, score).
 
-    ``places`` has value, context and known (whether it is a seed) for each place of a seed
-    or token. Patterns are scored over distinct values, so a copied text counts once.
+    ``places`` has value, context, known (whether it is a seed) and fixed (whether a format has found
+    it) for each place of a seed or token; what is fixed isn't returned. Patterns are scored over
+    distinct values, so a copied text counts once.
     """
-    edges = store(places.groupBy("value", "context").agg(F.max("known").alias("known")), "contexts")
+    edges = store(places.groupBy("value", "context").agg(F.max("known").alias("known"), F.max("fixed").alias("fixed")), "contexts")
     found = None
     for _ in range(rounds):
         scored = edges if found is None else edges.join(found, "value", "left")
@@ -121,7 +136,7 @@ def reliable_tokens(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             .filter(F.col("support") >= PATTERN_SUPPORT)
         )
         found = (
-            edges.filter(~F.col("known"))
+            edges.filter(~F.col("fixed"))
             .join(patterns, "context", "left")
             .groupBy("value")
             .agg(F.avg(F.coalesce("reliability", F.lit(0.0))).alias("mean"), F.max("reliability").alias("score"))
@@ -143,8 +158,9 @@ def personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """
     matches = store(find_matches(docs), "matches")
     tokens = matches.filter((F.col("kind") == LEARNED) & ~F.col("known"))
-    seed = F.col("kind") != LEARNED  # whole matches; the tokens within them have other words around them
-    places = matches.filter(seed | ~F.col("known")).select("value", F.explode("contexts").alias("context"), seed.alias("known"))
+    fixed = F.col("kind") != LEARNED  # whole matches; the tokens within them have other words around them
+    seed = fixed | F.col("value").rlike(CREDENTIAL)
+    places = matches.filter(fixed | ~F.col("known")).select("value", F.explode("contexts").alias("context"), seed.alias("known"), fixed.alias("fixed"))
     unseen = tokens.join(reliable_tokens(places, rounds), "value", "left_semi")
     reported = matches.filter(F.col("kind").isNull() | (F.col("kind") != LEARNED)).unionByName(unseen.select(*matches.columns))
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "rank", "end", "kind"))
