@@ -13,7 +13,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # The split pattern looks ahead after white space, which fails on runs of about a million characters.
-LONG_BLANKS = re.compile("[\t-\r \x85\xa0  -     　]{100000,}")
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 class Encoder:
