@@ -63,6 +63,9 @@ TIER_BANDS = {
     "USD": ((1, 2, 5, 10, 20, 50, 100), 500),
 }
 
+# Longest text of a paid message of tiers 1 to 7, in characters.
+TIER_TEXT_LIMITS = (0, 50, 150, 200, 225, 250, 350)
+
 # Membership labels and their tenure in months as [from, to); None is unbounded
 # or unknown.
 MEMBERSHIP_TENURE = {

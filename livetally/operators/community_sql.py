@@ -3,6 +3,10 @@ document collections registered as views under their names."""
 
 from __future__ import annotations
 
+import string
+
+from livetally.operators.documents_sql import CLEAN
+from livetally.operators.language import NO_SCRIPT, SCRIPTS
 from livetally.operators.metrics_sql import HISTORY, MASKED_MEMBERSHIP, PRICED_SUPERCHATS_CTE, period_of
 
 UTC = "timezone('UTC', {})"
@@ -72,3 +76,44 @@ SELECT channelId, cohort, datediff('month', (cohort || '-01')::DATE, (period ||
        coalesce(sum(amountJPY), 0)::BIGINT AS totalSC
 FROM priced JOIN viewers USING (channelId, authorChannelId) JOIN sizes USING (channelId, cohort)
 GROUP BY ALL"""
+
+BODIES_CTE = f"""bodies AS (
+  SELECT DISTINCT _id, originChannelId AS channelId, authorChannelId, {period_of('"timestamp"')} AS period, {CLEAN} AS body
+  FROM chat_docs WHERE message IS NOT NULL AND "timestamp" >= {HISTORY}
+)"""
+
+_SCRIPT_CASE = " ".join(f"WHEN regexp_matches(body, '{pattern}') THEN {place}" for place, pattern in enumerate(SCRIPTS.values()))
+_SCRIPT_NAMES = ", ".join(f"'{name}'" for name in SCRIPTS)
+
+AUDIENCE_LANGUAGES_SQL = f"""WITH {BODIES_CTE},
+written AS (SELECT *, CASE {_SCRIPT_CASE} END AS place FROM bodies),
+viewers AS (
+  SELECT authorChannelId, place FROM written WHERE place IS NOT NULL GROUP BY authorChannelId, place
+  QUALIFY row_number() OVER (PARTITION BY authorChannelId ORDER BY count(*) DESC, place) = 1
+)
+SELECT channelId, period, coalesce([{_SCRIPT_NAMES}][v.place + 1], '{NO_SCRIPT}') AS script,
+       count(DISTINCT w.authorChannelId) AS chatters, count(*) AS chats
+FROM written w LEFT JOIN viewers v USING (authorChannelId) GROUP BY ALL"""
+
+# The characters of the Unicode property White_Space.
+WHITE_SPACE = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CHANNEL_CATCHPHRASES_SQL = f"""WITH {BODIES_CTE},
+used AS (
+  SELECT DISTINCT channelId, authorChannelId,
+         unnest(regexp_split_to_array(translate(body, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{WHITE_SPACE}')) AS phrase
+  FROM bodies
+),
+phrases AS (SELECT channelId, phrase, count(*) AS a FROM used WHERE phrase <> '' GROUP BY ALL),
+counted AS (
+  SELECT *, sum(a) OVER (PARTITION BY phrase) - a AS b, sum(a) OVER (PARTITION BY channelId) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY channelId) AS d
+  FROM phrases
+),
+scored AS (
+  SELECT *, 2 * (a * ln(a / (c * ((a + b) / (c + d)))) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * ((a + b) / (c + d)))) END) AS keyness
+  FROM counted WHERE a * d > b * c
+)
+SELECT channelId, row_number() OVER (PARTITION BY channelId ORDER BY keyness DESC, phrase)::INT AS rank, phrase,
+       a AS chatters, b::BIGINT AS otherChatters, keyness
+FROM scored QUALIFY rank <= 20"""

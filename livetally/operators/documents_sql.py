@@ -3,7 +3,7 @@ document collections registered as views under their names."""
 
 from __future__ import annotations
 
-from livetally.constants import CURRENCY_SYMBOLS, MEMBERSHIP_TENURE, TIER_BANDS, TIERS
+from livetally.constants import CURRENCY_SYMBOLS, MEMBERSHIP_TENURE, TIER_BANDS, TIER_TEXT_LIMITS, TIERS
 from livetally.operators.metrics_sql import EMOJI_SPAN, HISTORY, MASKED_MEMBERSHIP, REPLACEMENT, period_of
 
 SALT = "ember-salt-41"  # that the statements below assume; a published job needs one of its own
@@ -95,6 +95,13 @@ named AS (
 TIER_BY_AMOUNT_SQL = f"""WITH {TIERED_CTE}
 SELECT id, currency, amount, tierColor, tierSignificance FROM named"""
 
+OVERLONG_SUPERCHATS_SQL = f"""WITH rows AS (
+  SELECT DISTINCT _id, currency, purchaseAmount::FLOAT AS amount, coalesce(length({CLEAN}), 0)::INT AS bodyLength FROM superchat_docs
+),
+tiered AS (SELECT *, {_band_level()}::TINYINT AS tierSignificance FROM rows)
+SELECT _id, currency, amount, tierSignificance, bodyLength, {list(TIER_TEXT_LIMITS)}[tierSignificance] AS maxLength
+FROM tiered WHERE bodyLength > maxLength"""
+
 TIER_CONSISTENCY_SQL = f"""WITH {TIERED_CTE}
 SELECT id, currency, amount, color, significance, tierColor, tierSignificance FROM named
 WHERE tierSignificance IS NULL OR color IS DISTINCT FROM tierColor
@@ -180,3 +187,36 @@ p AS (
 )
 SELECT kind, period, count(*)::BIGINT AS documents, count(*) FILTER (WHERE late)::BIGINT AS late
 FROM p GROUP BY kind, period"""
+
+FIND_LABEL_OUTAGES_SQL = """WITH placed AS (
+  SELECT row_number() OVER (ORDER BY "timestamp", _id) AS place, "timestamp" AS moment, (membership IS NOT NULL)::INT AS labelled
+  FROM (SELECT DISTINCT _id, "timestamp", membership FROM chat_docs)
+),
+gaps AS (
+  SELECT *, count(*) OVER ahead = 200 AND sum(labelled) OVER ahead < 10 AS gap FROM placed
+  WINDOW ahead AS (ORDER BY place ROWS BETWEEN CURRENT ROW AND 199 FOLLOWING)
+),
+covered AS (
+  SELECT *, coalesce(count_if(gap) OVER (ORDER BY place ROWS BETWEEN 199 PRECEDING AND 1 PRECEDING), 0) AS earlier FROM gaps
+),
+numbered AS (
+  SELECT *, count_if(gap AND earlier = 0) OVER (ORDER BY place) AS outage FROM covered WHERE gap OR earlier > 0
+)
+SELECT timezone('UTC', min(moment)) AS outageStart, timezone('UTC', max(moment)) AS outageEnd, count(*) AS chats, sum(labelled)::BIGINT AS labelledChats
+FROM numbered GROUP BY outage"""
+
+REIDENTIFICATION_RISK_SQL = f"""WITH chats AS (
+  SELECT DISTINCT _id, timezone('UTC', "timestamp") AS moment, {period_of('"timestamp"')} AS period, authorChannelId AS author,
+         originVideoId, originChannelId, nullif({MASKED_MEMBERSHIP}, 'unknown') <> 'non-member' AS isMember, length({CLEAN}) AS bodyLength
+  FROM chat_docs WHERE message IS NOT NULL AND "timestamp" >= {HISTORY}
+),
+cut AS (
+  SELECT *, unnest(['millisecond', 'second', 'minute', 'hour', 'day']) AS precision FROM chats
+),
+seen AS (
+  SELECT *, min(author) OVER same = max(author) OVER same AS exposed FROM cut
+  WINDOW same AS (PARTITION BY precision, date_trunc(precision, moment), originVideoId, originChannelId, isMember, bodyLength)
+)
+SELECT period, precision, count(*) AS chats, count_if(exposed)::BIGINT AS exposedChats,
+       count(DISTINCT author) AS chatters, count(DISTINCT author) FILTER (exposed) AS exposedChatters
+FROM seen GROUP BY period, precision"""

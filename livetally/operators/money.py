@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from livetally.constants import TIER_TEXT_LIMITS
 from livetally.functions.money import currency_code, impact_of, tier_by_band, tier_of_header
 from livetally.functions.text import code_points
 from livetally.operators.metrics import with_yen
@@ -66,6 +67,17 @@ def tier_by_amount(superchats: DataFrame) -> DataFrame:
     )
 
 
+def overlong_superchats(superchats: DataFrame, limits: tuple[int, ...] = TIER_TEXT_LIMITS) -> DataFrame:
+    """Yen and dollar paid messages whose text has more code points than the
+    tier of their amount allows. ``superchats`` holds one row per document with
+    ``_id``; other currencies and amounts outside every band aren't checked."""
+    _, level = tier_by_band("currency", "amount")
+    longest = F.try_element_at(F.array(*[F.lit(limit) for limit in limits]), F.col("tierSignificance").cast("int"))
+    return superchats.select(
+        "_id", "currency", "amount", level.alias("tierSignificance"), F.coalesce(code_points("body"), F.lit(0)).alias("bodyLength")
+    ).withColumn("maxLength", longest).where(F.col("bodyLength") > F.col("maxLength"))
+
+
 def tier_consistency(superchats: DataFrame) -> DataFrame:
     """Yen and dollar paid messages whose stated colour or significance
     disagrees with the amount bands, or whose amount is in no band."""

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.operators import campaigns, community, conform, metrics, risk
+from livetally.operators import campaigns, community, conform, language, metrics, risk
 from livetally.plans.metrics import history_chats, history_superchats
 from livetally.session import configure
 from livetally.sources.documents import Sources
@@ -50,6 +50,17 @@ def viewer_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFrame
     return community.viewer_lifetime_value(history_chats(src), priced)
 
 
+def audience_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chatters and chats per channel and month by the script the viewers write in."""
+    chats = history_chats(_src(spark, source_dir)).withColumn("script", language.script_of("body"))
+    return language.audience_languages(_documents(chats, "channelId", "period", "authorChannelId", "script"))
+
+
+def channel_catchphrases_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty phrases that most set each channel's chat apart from all others."""
+    return language.channel_catchphrases(history_chats(_src(spark, source_dir)))
+
+
 def spam_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of nearly equal long chat texts posted across several live streams."""
     chats = _documents(conform.chat_rows(_src(spark, source_dir).chat_docs), "body", "authorChannelId", "videoId", "timestamp")

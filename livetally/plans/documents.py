@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.functions.privacy import publishing_salt
-from livetally.functions.text import flatten_runs, replace_custom_emoji
-from livetally.operators import conform, metrics, moderation, money, quality
+from livetally.functions.privacy import member_flag, publishing_salt
+from livetally.functions.text import code_points, flatten_runs, replace_custom_emoji
+from livetally.operators import conform, exposure, metrics, moderation, money, outages, quality
+from livetally.plans.metrics import history_chats
 from livetally.session import configure, run_folder
 from livetally.sources.documents import Sources
 from livetally.sources.tables import read_snapshot, write_snapshot
@@ -98,6 +99,29 @@ def tier_by_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return money.tier_by_amount(_superchats(_src(spark, source_dir), ["id", "currency", "amount"]))
 
 
+def overlong_superchats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yen and dollar paid messages whose text is longer than their amount allows."""
+    rows = conform.superchat_rows(_src(spark, source_dir).superchat_docs)
+    return money.overlong_superchats(rows.select("_id", "currency", "amount", "body").distinct())
+
+
+def find_label_outages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time spans in which the collector lost the chats' membership labels."""
+    docs = _src(spark, source_dir).chat_docs
+    return outages.find_label_outages(docs.select("_id", "timestamp", "membership").distinct())
+
+
+def reidentification_risk_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pseudonymous viewers whom the public chat replay would unmask, by precision of the timestamps.
+
+    Real ids stand in for the pseudonyms, as both tell the same viewers apart."""
+    chats = history_chats(_src(spark, source_dir)).select(
+        "_id", "timestamp", "period", "authorChannelId", "videoId", "channelId",
+        member_flag("membership").alias("isMember"), code_points("body").alias("bodyLength"),
+    )
+    return exposure.reidentification_risk(chats.distinct())
+
+
 def tier_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yen and dollar paid messages whose stated tier disagrees with the amount bands."""
     columns = ["id", "currency", "amount", "color", "significance"]
