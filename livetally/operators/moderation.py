@@ -9,7 +9,7 @@ skewed key on the chat side is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livetally.constants import MEMBERSHIP_TENURE
@@ -98,8 +98,9 @@ def moderation_response_time(chats: DataFrame, deletions: DataFrame) -> DataFram
     """Per channel and month of the chat: chats that a moderator deleted
     (a dated deletion that was not retracted), and the median and largest
     minutes from the chat to its first such deletion. The median is exact at
-    every size, the mean of the two middle values for an even count; equal
-    values are counted before the shuffle.
+    every size, the mean of the two middle values for an even count: equal
+    values are counted first, and a running count finds the middle ones, so no
+    task keeps a channel's values in memory.
 
     ``chats`` holds conformed chats with ``period``, copies allowed. The
     deletions are reduced to one first time per chat id (combined map-side)
@@ -113,8 +114,16 @@ def moderation_response_time(chats: DataFrame, deletions: DataFrame) -> DataFram
     )
     deleted = chats.select("id", "timestamp", "channelId", "period").join(first, "id").distinct()
     minutes = (F.unix_micros("_deleted_at") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
-    return deleted.withColumn("_minutes", minutes).groupBy("channelId", "period").agg(
-        F.count(F.lit(1)).alias("deletedChats"),
-        F.median("_minutes").alias("medianMinutes"),
-        F.max("_minutes").alias("maxMinutes"),
-    )
+    month = ["channelId", "period"]
+    values = deleted.groupBy(*month, minutes.alias("minutes")).agg(F.count(F.lit(1)).alias("n"))
+    totals = values.groupBy(*month).agg(F.sum("n").alias("deletedChats"), F.max("minutes").alias("maxMinutes"))
+    upto = F.sum("n").over(Window.partitionBy(*month).orderBy("minutes").rowsBetween(Window.unboundedPreceding, 0))
+    placed = values.withColumn("upto", upto).join(totals, month)
+
+    def holds(place) -> Column:
+        return ((place > F.col("upto") - F.col("n")) & (place <= F.col("upto"))).cast("int")
+
+    middle = holds(F.floor((F.col("deletedChats") + 1) / 2)) + holds(F.floor(F.col("deletedChats") / 2) + 1)
+    return placed.where(middle > 0).groupBy(*month, "deletedChats", "maxMinutes").agg(
+        (F.sum(F.col("minutes") * middle) / 2).alias("medianMinutes")
+    ).select(*month, "deletedChats", "medianMinutes", "maxMinutes")

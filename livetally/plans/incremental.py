@@ -1,5 +1,6 @@
 """Incremental statistics jobs: a first load from the documents inserted
-before a cutoff, then a merge of the documents inserted since.
+before a cutoff, then a merge of the documents inserted since. A table that
+has a first load already is only merged into.
 
 The statistics table is versioned (the first load, then one version per
 merge, each numbered after the last committed one), so a merge never
@@ -12,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally import schemas
 from livetally.operators import conform, incremental, metrics
+from livetally.operators.months import month_span, within
 from livetally.session import configure, run_folder
 from livetally.sources.documents import Sources
 from livetally.sources.tables import committed_versions, read_version, write_version
@@ -25,18 +27,14 @@ from livetally.sources.tables import committed_versions, read_version, write_ver
 ARRIVAL_CUTOFF = datetime(2022, 9, 1, tzinfo=timezone.utc)
 
 
-def _month_range(touched: DataFrame):
-    """A filter on document timestamps covering the months of the touched
-    keys, so the recomputation reads only that range from the scan."""
-    bounds = touched.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return F.lit(False)
-    lo = datetime.strptime(bounds["lo"] + "-01", "%Y-%m-%d").replace(tzinfo=timezone.utc)
-    hi_start = datetime.strptime(bounds["hi"] + "-01", "%Y-%m-%d").replace(tzinfo=timezone.utc)
-    hi = hi_start.replace(year=hi_start.year + 1, month=1) if hi_start.month == 12 else hi_start.replace(
-        month=hi_start.month + 1
-    )
-    return (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+def _in_months(touched: DataFrame) -> Column:
+    """A filter on document timestamps for the months of the touched keys, so
+    that one late document of an old month doesn't make the recomputation read
+    all months since. Months are few, so they are listed in the driver."""
+    wanted = F.lit(False)
+    for row in touched.select("period").distinct().orderBy("period").collect():
+        wanted = wanted | within("timestamp", month_span(row["period"], row["period"]))
+    return wanted
 
 
 def chat_stats_of(chat_docs: DataFrame, ban_docs: DataFrame, deletion_docs: DataFrame) -> DataFrame:
@@ -78,14 +76,16 @@ def incremental_chat_stats_job(
     spark: SparkSession, source_dir: str, out: str | None = None, cutoff: datetime = ARRIVAL_CUTOFF
 ) -> DataFrame:
     """Stores the chat statistics of the documents inserted before the
-    cutoff, then merges those inserted since and returns the stored table."""
+    cutoff, unless the table holds some, then merges those inserted since and
+    returns the stored table."""
     configure(spark)
     src = Sources(spark, source_dir)
     table = out or run_folder(spark, "chat-stats")
-    before = incremental.inserted_before
-    first = chat_stats_of(before(src.chat_docs, cutoff), before(src.ban_docs, cutoff),
-                          before(src.deletion_docs, cutoff))
-    write_version(first.select(*schemas.CHAT_STATS.fieldNames()), table, next_version(spark, table))
+    if not committed_versions(spark, table):
+        before = incremental.inserted_before
+        first = chat_stats_of(before(src.chat_docs, cutoff), before(src.ban_docs, cutoff),
+                              before(src.deletion_docs, cutoff))
+        write_version(first.select(*schemas.CHAT_STATS.fieldNames()), table, 0)
     return merge_chat_arrivals(spark, src, table, cutoff)
 
 
@@ -100,7 +100,7 @@ def merge_chat_arrivals(spark: SparkSession, src: Sources, table: str, cutoff: d
     )
 
     def recompute(keys: DataFrame) -> DataFrame:
-        in_range = _month_range(keys)
+        in_range = _in_months(keys)
 
         def pick(docs: DataFrame) -> DataFrame:
             return incremental.documents_of_keys(docs.where(in_range), keys)
@@ -114,12 +114,13 @@ def incremental_superchat_stats_job(
     spark: SparkSession, source_dir: str, out: str | None = None, cutoff: datetime = ARRIVAL_CUTOFF
 ) -> DataFrame:
     """Stores the superchat statistics of the paid messages inserted before
-    the cutoff, then merges those inserted since."""
+    the cutoff, unless the table holds some, then merges those inserted since."""
     configure(spark)
     src = Sources(spark, source_dir)
     table = out or run_folder(spark, "superchat-stats")
-    first = superchat_stats_of(incremental.inserted_before(src.superchat_docs, cutoff), src.rate_snapshot)
-    write_version(first.select(*schemas.SUPERCHAT_STATS.fieldNames()), table, next_version(spark, table))
+    if not committed_versions(spark, table):
+        first = superchat_stats_of(incremental.inserted_before(src.superchat_docs, cutoff), src.rate_snapshot)
+        write_version(first.select(*schemas.SUPERCHAT_STATS.fieldNames()), table, 0)
     return merge_superchat_arrivals(spark, src, table, cutoff)
 
 
@@ -128,7 +129,7 @@ def merge_superchat_arrivals(spark: SparkSession, src: Sources, table: str, cuto
     touched = incremental.touched_keys(incremental.inserted_since(src.superchat_docs, cutoff))
 
     def recompute(keys: DataFrame) -> DataFrame:
-        docs = incremental.documents_of_keys(src.superchat_docs.where(_month_range(keys)), keys)
+        docs = incremental.documents_of_keys(src.superchat_docs.where(_in_months(keys)), keys)
         return superchat_stats_of(docs, src.rate_snapshot)
 
     return merge_arrivals(spark, table, schemas.SUPERCHAT_STATS, touched, recompute)

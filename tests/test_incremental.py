@@ -41,4 +41,5 @@ def test_rerun_into_the_same_table_keeps_the_latest_right(spark, sf0001):
     table = tempfile.mkdtemp(prefix="stats-")
     once = spark_rows(jobs.incremental_chat_stats_job(spark, sf0001, out=table))
     twice = spark_rows(jobs.incremental_chat_stats_job(spark, sf0001, out=table))
-    assert once == twice and committed_versions(spark, table) == [0, 1, 2, 3]
+    # The second run only merges, so no older figures are ever on top.
+    assert once == twice and committed_versions(spark, table) == [0, 1, 2]
