@@ -5,7 +5,8 @@ An edition folder holds one sub-folder per table: ``chats`` and
 ``superchats`` partitioned by ``period``, and ``ban_events`` and
 ``deletion_events`` whole. Every write replaces what it is responsible for
 (the selected months, or a whole table), so rerunning a job after a stop
-leaves the same tables and never doubles a month.
+leaves the same tables and never doubles a month. Ingests leave out the viewers
+who were erased from the Raw edition (`plans/erasure.py`).
 
 Jobs that report what they wrote count the rows read back from storage.
 """
@@ -22,6 +23,7 @@ from livetally.constants import HISTORY_START
 from livetally.functions.privacy import publishing_salt
 from livetally.functions.time import utc_period
 from livetally.operators import conform, editions, metrics, privacy
+from livetally.operators.erasure import without
 from livetally.operators.months import Month, months_frame, select_months, within
 from livetally.plans.incremental import ARRIVAL_CUTOFF
 from livetally.plans.metrics import history_chats, history_superchats
@@ -32,6 +34,7 @@ from livetally.sources.documents import Sources
 from livetally.sources.exports import read_keyed_chat_exports
 from livetally.sources.tables import (
     check_schema,
+    erased_viewers,
     glob_to_regex,
     is_directory,
     read_months,
@@ -66,19 +69,22 @@ def _periods(months: list[Month]) -> list[str]:
 def ingest_chats(spark: SparkSession, src: Sources, raw: str, months: list[Month]) -> str:
     """Replace the selected months of the Raw chat table."""
     path = f"{raw}/chats"
-    write_months(editions.chats_of_months(src.chat_docs, months), path, _periods(months))
+    docs = src.without_viewers(erased_viewers(spark, raw)).chat_docs
+    write_months(editions.chats_of_months(docs, months), path, _periods(months))
     return path
 
 
 def ingest_superchats(spark: SparkSession, src: Sources, raw: str, months: list[Month]) -> str:
     """Replace the selected months of the Raw superchat table."""
     path = f"{raw}/superchats"
-    write_months(editions.superchats_of_months(src.superchat_docs, months), path, _periods(months))
+    docs = src.without_viewers(erased_viewers(spark, raw)).superchat_docs
+    write_months(editions.superchats_of_months(docs, months), path, _periods(months))
     return path
 
 
 def ingest_moderation(src: Sources, raw: str) -> dict[str, str]:
     """Replace both Raw moderation tables whole, undated events included."""
+    src = src.without_viewers(erased_viewers(src.spark, raw))
     paths = {"ban_events": f"{raw}/ban_events", "deletion_events": f"{raw}/deletion_events"}
     write_snapshot(conform.conform_bans(src.ban_docs), paths["ban_events"])
     write_snapshot(conform.conform_deletions(src.deletion_docs), paths["deletion_events"])
@@ -355,6 +361,17 @@ def scan_month_range_job(
 # Releases -----------------------------------------------------------------
 
 
+def metrics_of_months(spark: SparkSession, complete: str, periods: list[str], rates: DataFrame) -> dict[str, DataFrame]:
+    """Both metric tables for the given months, computed from a stored Complete edition."""
+    chats, superchats = (_read_fact(spark, f"{complete}/{table}", table, periods) for table in FACT_SCHEMAS)
+    in_months = utc_period("timestamp").isin(periods)  # history starts within its first month, moderation before
+    bans, deletions = (read_snapshot(spark, f"{complete}/{table}", schema).where(in_months) for table, schema in SNAPSHOT_SCHEMAS.items())
+    return {
+        "chat_stats": metrics.chat_stats(_all_history(chats), bans, deletions).select(*schemas.CHAT_STATS.fieldNames()),
+        "superchat_stats": metrics.superchat_stats(_all_history(superchats), rates).select(*schemas.SUPERCHAT_STATS.fieldNames()),
+    }
+
+
 def release(spark: SparkSession, src: Sources, root: str, months: list[Month], salt: str) -> dict[str, str]:
     """Carry months of the documents through all editions and both metric tables.
 
@@ -375,13 +392,9 @@ def release(spark: SparkSession, src: Sources, root: str, months: list[Month], s
     bans, deletions = (read_snapshot(spark, f"{complete}/{table}", schema) for table, schema in SNAPSHOT_SCHEMAS.items())
     publish_standard(spark, chats, superchats, bans, deletions, standard, salt, months=months)
 
-    in_months = utc_period("timestamp").isin(periods)  # history starts within its first month, moderation before
-    tables = {
-        "chat_stats": (metrics.chat_stats(_all_history(chats), bans.where(in_months), deletions.where(in_months)), schemas.CHAT_STATS),
-        "superchat_stats": (metrics.superchat_stats(_all_history(superchats), src.rate_snapshot), schemas.SUPERCHAT_STATS),
-    }
-    for name, (stats, schema) in tables.items():
-        write_csv_months(stats.select(*schema.fieldNames()), f"{elements}/{name}", periods)
+    tables = metrics_of_months(spark, complete, periods, src.rate_snapshot)
+    for name, stats in tables.items():
+        write_csv_months(stats, f"{elements}/{name}", periods)
     return {name: f"{elements}/{name}" for name in tables}
 
 
@@ -422,8 +435,11 @@ def ingest_exports(
     dropped; an absent membership is a non-member's, an explicit null stays null."""
     configure(spark)
     months = select_months(now, recent, skip_current)
-    path = f"{out or run_folder(spark, 'raw')}/chats"
-    write_months(editions.chats_of_months(read_keyed_chat_exports(spark, exports), months, absent=None), path, _periods(months))
+    raw = out or run_folder(spark, "raw")
+    path = f"{raw}/chats"
+    docs, erased = read_keyed_chat_exports(spark, exports), erased_viewers(spark, raw)
+    kept = docs if erased is None else without(docs, "authorChannelId", erased)
+    write_months(editions.chats_of_months(kept, months, absent=None), path, _periods(months))
     return _read_fact(spark, path, "chats", _periods(months))
 
 

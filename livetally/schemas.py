@@ -99,6 +99,9 @@ DELETIONS = flat_schema(
     "timestamp timestamp, id string, retracted boolean, videoId string, channelId string"
 )
 
+# Viewers who asked to be erased, kept with the Raw edition.
+ERASED_VIEWERS = flat_schema("authorChannelId string")
+
 # Standard edition tables.
 STANDARD_CHATS = flat_schema(
     "timestamp timestamp, authorChannelId string, videoId string, channelId string, "

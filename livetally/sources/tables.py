@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from livetally.schemas import with_period
+from livetally.schemas import ERASED_VIEWERS, with_period
 
 
 def write_months(df: DataFrame, path: str, months: list[str] | None = None) -> None:
@@ -132,21 +132,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a table's partition column, from its folder names."""
+    fs, folder = _filesystem(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
 def stored_months(spark: SparkSession, path: str, period_regex: str | None = None) -> list[str]:
     """The months of a month-partitioned table, from its folder names (no
     data file is read), optionally only those matching a pattern."""
-    fs, jpath = _filesystem(spark, path)
-    if not fs.exists(jpath):
-        return []
-    pattern = re.compile(period_regex) if period_regex else None
-    months = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("period="):
-            month = name[len("period="):]
-            if pattern is None or pattern.search(month):
-                months.append(month)
-    return sorted(months)
+    months = partition_values(spark, path, "period")
+    return months if period_regex is None else [month for month in months if re.search(period_regex, month)]
 
 
 def months_with_batch(spark: SparkSession, path: str, batch_id: int) -> list[str]:
@@ -174,6 +173,28 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table is there and its write committed."""
+    fs, marker = _filesystem(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run made."""
+    fs, folder = _filesystem(spark, path)
+    fs.delete(folder, True)
+
+
+def erasure_list(raw: str) -> str:
+    """The versioned table of a Raw edition that lists the viewers erased from it."""
+    return f"{raw}/erased_viewers"
+
+
+def erased_viewers(spark: SparkSession, raw: str) -> DataFrame | None:
+    """The viewers (authorChannelId) that a Raw edition must not hold, None if there are none."""
+    return read_version(spark, erasure_list(raw), ERASED_VIEWERS)
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write one version of a versioned table. Each version is a new folder,
     so readers of the previous version are never disturbed and a retried
