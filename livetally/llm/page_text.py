@@ -9,6 +9,7 @@ article count as decided.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -67,6 +68,8 @@ class _Blocks(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts = [_Part("", False, 0)]
+        self.open: dict[str, list[int]] = defaultdict(list)  # depths of the open parts of each tag
+        self.borders: list[int] = []  # depths of those that a stray end tag can't reach beyond
         self.pieces: list[str] = []
         self.linked = self.links = self.articles = 0
 
@@ -95,6 +98,9 @@ class _Blocks(HTMLParser):
         if tag in ARTICLE and not article and not outer.aside:
             self.articles += 1
             article = self.articles
+        self.open[tag].append(len(self.parts))
+        if tag in ARTICLE | ASIDE:
+            self.borders.append(len(self.parts))
         self.parts.append(_Part(tag, outer.aside or aside, article, outer.unseen or hidden))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,13 +114,13 @@ class _Blocks(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.links = 0
-        if tag in BLOCKS or tag in UNSEEN:
-            for depth in range(len(self.parts) - 1, 0, -1):
-                if self.parts[depth].tag == tag:
-                    del self.parts[depth:]
-                    break
-                if self.parts[depth].tag in ARTICLE | ASIDE and tag not in WHOLE_PAGE | ASIDE:
-                    break  # a stray end tag closes nothing beyond its part of the page
+        if self.open[tag] and (tag in WHOLE_PAGE | ASIDE or not self.borders or self.borders[-1] <= self.open[tag][-1]):
+            depth = self.open[tag][-1]
+            for part in reversed(self.parts[depth:]):
+                self.open[part.tag].pop()
+            del self.parts[depth:]
+            while self.borders and self.borders[-1] >= depth:
+                self.borders.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.parts[-1].unseen:
@@ -123,17 +129,28 @@ class _Blocks(HTMLParser):
 
 
 def blocks_of(html: str | None) -> list[Block]:
-    """The blocks of a page that hold text, in order."""
+    """The blocks of a page that hold text, in order.
+
+    A page that has text beside its asides but marks no article is one article, apart from them.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    if not parser.articles and sum(len(block.text) for block in parser.found if not is_aside(block)) >= LONG_BLOCK:
+        for block in parser.found:
+            block.article = 1
     return parser.found
 
 
+def is_aside(block: Block) -> bool:
+    """Whether a block is no part of an article, by its place, its links or a copyright sign."""
+    return block.aside or block.linked > MOST_LINKS * len(block.text) or block.text.startswith("©")
+
+
 def first_label(block: Block) -> str:
     """What a block's own features say about it."""
-    if block.aside or block.linked > MOST_LINKS * len(block.text) or block.text.startswith("©"):
+    if is_aside(block):
         return BAD
     if len(block.text) < LONG_BLOCK:
         return UNSURE
@@ -177,8 +194,8 @@ def main_text(html: str | None) -> str:
 def extract_text(pages: DataFrame, column: str = "text") -> DataFrame:
     """All rows and columns of ``pages`` with the main text of html as one more column.
 
-    Null and empty pages, and pages without an article, have an empty text. Texts are
-    never cut. White space inside a block, line breaks included, becomes one blank.
+    Null and empty pages, and pages with next to no text beside menus and other asides, have an
+    empty text. Texts are never cut. A column of that name is replaced. White space inside a block, line breaks included, becomes one blank.
     """
 
     def extract(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
