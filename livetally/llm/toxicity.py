@@ -2,7 +2,8 @@
 
 Texts are folded first: case, look-alike letters and digits used as letters. The
 lexicon has words and word beginnings, weighted by how much more often they stand in
-toxic texts; it is learned from labelled documents. One pass of the automaton finds all
+toxic texts; it is learned from labelled documents, as are the phrases that make its
+entries harmless. One pass of the automaton finds all
 entries and the harmless phrases that cancel them. The weight found, normalised by
 the text's length, becomes a probability by the share of toxic documents among those
 with a similar value.
@@ -33,7 +34,8 @@ LOOKALIKES = {
 }
 # Digits written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
-# Phrases whose words are harmless together.
+HARMLESS_TEXTS = 3  # harmless texts that a learned exception phrase stands in
+# Phrases whose words are harmless together, besides those that are learned.
 EXCEPTIONS = ("class clown", "clown fish", "trash can", "trash bag", "trash bin", "trash collection")
 
 
@@ -92,7 +94,11 @@ def level(text: str | None, lexicon: Lexicon) -> float:
     hits, harmless = [], []
     for end, (length, weight) in _automaton(lexicon.weights, lexicon.exceptions).iter(folded):
         (hits if weight else harmless).append((end - length + 1, end, weight))
-    total = sum(w for start, end, w in hits if not any(s <= start and end <= e for s, e, _ in harmless))
+    total, first = 0.0, len(folded)  # where the phrases that end no earlier than a hit begin
+    for start, end, weight in reversed(hits):  # hits and phrases come in the order of their ends
+        while harmless and harmless[-1][1] >= end:
+            first = min(first, harmless.pop()[0])
+        total += weight if start < first else 0.0
     return total / math.sqrt(1 + len(folded) / 1000) if total else 0.0
 
 
@@ -164,8 +170,28 @@ def learn_lexicon(labelled: DataFrame, max_entries: int = MAX_ENTRIES, min_weigh
     )
     weights = {row.term: row.weight for row in best}
     covered = {t for t in weights if not t.endswith("*") and weights.get(f"{t[:BEGINNING]}*", 0) >= weights[t]}
-    lexicon = Lexicon(tuple(sorted((t, round(w, 4)) for t, w in weights.items() if t not in covered)))
-    return _calibrated(lexicon, labelled)
+    entries = tuple(sorted((t, round(w, 4)) for t, w in weights.items() if t not in covered))
+    learned = _harmless_phrases({term for term, _ in entries}, labelled, max_entries)
+    return _calibrated(Lexicon(entries, exceptions=(*EXCEPTIONS, *learned)), labelled)
+
+
+def _harmless_phrases(entries: set[str], labelled: DataFrame, most: int) -> list[str]:
+    """Pairs of words that hold an entry and stand in several harmless texts, but in no toxic one."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter = Counter()
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = fold(text.as_py()).split()
+                hit = [not entries.isdisjoint(_terms(word)) for word in words]
+                found.update({(f"{a} {b}", toxic) for a, b, x, y in zip(words, words[1:], hit, hit[1:], strict=False) if x or y})
+            phrases, toxic = zip(*found, strict=True) if found else ((), ())
+            yield pa.record_batch([pa.array(phrases, pa.string()), pa.array(toxic, pa.bool_()), pa.array(found.values(), pa.int64())], names=["phrase", "toxic", "texts"])
+
+    rows = labelled.select(F.col("text").cast("string"), F.col("toxic") == 1).mapInArrow(pairs, "phrase string, toxic boolean, texts long")
+    counts = rows.groupBy("phrase").agg(F.bool_or("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    best = counts.filter(~F.col("toxic") & (F.col("texts") >= HARMLESS_TEXTS)).orderBy(F.desc("texts"), "phrase").limit(most)
+    return [row.phrase for row in best.collect()]
 
 
 def _calibrated(lexicon: Lexicon, labelled: DataFrame) -> Lexicon:
