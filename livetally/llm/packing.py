@@ -6,7 +6,8 @@ group the pieces of a shard into sequences. A crossover takes whole well-filled
 sequences of one parent, drops the other parent's sequences that share pieces
 with them, and puts the displaced pieces back by best fit. Shards hold a bounded
 number of pieces. Each shard is evolved on several islands, and between epochs
-the best individual of an island moves on to the next one.
+the best individual of an island moves on to the next one. The search of an island
+ends when its grouping is proven best or many generations found none with fewer sequences.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ END_OF_DOCUMENT = 0
 SHARD_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 4
-POPULATION = 4
+PATIENCE = 30  # generations without a gain after which an island's search ends
+POPULATION = 8
 
 PIECE_FIELDS = pa.schema(
     [
@@ -139,28 +140,51 @@ def crossover(
     return best_fit(displaced, lengths, room, injected + [g for k, g in enumerate(kept) if k not in dissolved])
 
 
-def evolve(lengths: list[int], room: int, seed: str, elites: list[list[list[int]]], generations: int = GENERATIONS) -> list[list[int]]:
-    """The best grouping found by a population that starts from best fit and any elites."""
+def least_sequences(lengths: list[int], room: int) -> int:
+    """A number of sequences that no grouping can go below.
+
+    Pieces longer than half a sequence never share one. For any length k, the pieces from k up to
+    half a sequence fit only beside those that leave k tokens or more free, or into further sequences.
+    """
+    counts = np.bincount(lengths, minlength=room + 1)
+    number, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(room + 1))
+    half = room // 2
+    k = np.arange(half + 1)
+    free = (number[room - k] - number[half]) * room - (tokens[room - k] - tokens[half])
+    small = tokens[half] - np.where(k > 0, tokens[k - 1], 0)
+    return int(number[room] - number[half] + max(0, (-((free - small) // room)).max()))
+
+
+def evolve(lengths: list[int], room: int, seed: str, elites: list[list[list[int]]], patience: int = PATIENCE) -> list[list[int]]:
+    """The best grouping found by a population that starts from best fit and any elites.
+
+    Ends when no grouping can have fewer sequences, or when none with fewer was found for ``patience`` generations.
+    """
     rng = random.Random(seed)
-    score = lambda groups: fitness(groups, lengths, room)
+    scored = lambda groups: (fitness(groups, lengths, room), groups)
     everything = list(range(len(lengths)))
-    population = [best_fit(everything, lengths, room), *elites]
+    population = [scored(groups) for groups in (best_fit(everything, lengths, room), *elites)]
+    least = least_sequences(lengths, room)
+    best = min(population, key=lambda one: len(one[1]))[1]
+    if len(best) <= least:
+        return best
     while len(population) < POPULATION:
         start = everything[:]
         rng.shuffle(start)
         filling = Filling(room, [], lengths)
         for item in start:
             filling.add(item)
-        population.append(filling.groups)
-    least = -(-sum(lengths) // room)
-    population.sort(key=score, reverse=True)
-    for _ in range(generations):
-        if len(population[0]) <= least:
-            break
-        father, mother = population[0], rng.choice(population[1:])
+        population.append(scored(filling.groups))
+    by_score = lambda one: one[0]
+    population.sort(key=by_score, reverse=True)
+    idle = 0
+    while len(population[0][1]) > least and idle < patience:
+        fewest = len(population[0][1])
+        father, mother = population[0][1], rng.choice(population[1:])[1]
         children = [crossover(mother, father, lengths, room, rng), crossover(father, mother, lengths, room, rng)]
-        population = sorted([*population, *children], key=score, reverse=True)[:POPULATION]
-    return population[0]
+        population = sorted([*population, *map(scored, children)], key=by_score, reverse=True)[:POPULATION]
+        idle = idle + 1 if len(population[0][1]) == fewest else 0
+    return population[0][1]
 
 
 def _to_genome(groups: list[list[int]], count: int) -> bytes:

@@ -312,3 +312,22 @@ def test_quality_keeps_good_texts(spark, sf001):
 )
 def test_empty_tables_stay_empty(spark, apply):
     assert apply(table(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_packing_goes_on_while_it_gains():
+    draw = random.Random(2)
+    lengths = [draw.randint(20, 100) for _ in range(1000)]
+    found = packing.evolve(lengths, 150, "0", [])
+    assert sorted(item for group in found for item in group) == list(range(1000))
+    assert max(sum(lengths[item] for item in group) for group in found) <= 150
+    assert len(packing.best_fit(list(range(1000)), lengths, 150)) == 407 and len(found) <= 405
+
+
+def test_least_sequences_is_never_above_the_best_packing():
+    assert packing.least_sequences([60] * 5 + [30] * 3, 100) == 5 and packing.least_sequences([60] * 5 + [50] * 3, 100) == 7
+    draw = random.Random(3)
+    for _ in range(200):  # sequences that are cut up fit together again
+        ends = [sorted(draw.sample(range(1, 50), draw.randint(0, 5))) for _ in range(9)]
+        pieces = [b - a for cut in ends for a, b in zip([0, *cut], [*cut, 50])]
+        assert packing.least_sequences(pieces, 50) == 9
+        assert packing.least_sequences(draw.sample(pieces, len(pieces) // 2 + 1), 50) <= 9
