@@ -1,10 +1,9 @@
 """Edition tables: Raw monthly facts and moderation snapshots, the Complete
 copy and the pseudonymous Standard edition.
 
-Monthly fact tables are written partitioned by ``period``. Copies of a
-document are removed by a ``distinct`` that Spark combines map-side before
-its shuffle, so even a document repeated millions of times costs one row per
-task in the shuffle.
+Monthly fact tables are written partitioned by ``period``. The rows are shuffled
+once, by time and document: this brings the copies of a document together, which
+a ``distinct`` then removes in place, and gives each task few months to write.
 """
 
 from __future__ import annotations
@@ -18,6 +17,11 @@ from livetally.operators.metrics import since_history, with_period
 from livetally.operators.months import Month, within
 
 
+def by_time(rows: DataFrame) -> DataFrame:
+    """Rows with ``timestamp`` and ``_id`` dealt out in the order of time, the copies of a document together."""
+    return rows.repartitionByRange("timestamp", "_id")
+
+
 def one_row_per_document(rows: DataFrame) -> DataFrame:
     """One row per document of conformed rows that keep ``_id``, without
     ``_id``."""
@@ -27,18 +31,18 @@ def one_row_per_document(rows: DataFrame) -> DataFrame:
 def chats_of_months(docs: DataFrame, months: list[Month], absent: str | None = NON_MEMBER) -> DataFrame:
     """Raw chats of the selected months with their ``period``. The month range
     is tested on the documents, so it reaches the scan. A null membership means ``absent``."""
-    return one_row_per_document(with_period(conform.chat_rows(docs.where(within("timestamp", months)), absent=absent)))
+    return one_row_per_document(with_period(conform.chat_rows(by_time(docs.where(within("timestamp", months))), absent=absent)))
 
 
 def superchats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
     """Raw superchats of the selected months with their ``period``."""
-    return one_row_per_document(with_period(conform.superchat_rows(docs.where(within("timestamp", months)))))
+    return one_row_per_document(with_period(conform.superchat_rows(by_time(docs.where(within("timestamp", months))))))
 
 
 def _published_once(rows: DataFrame) -> DataFrame:
     """One row per document. Rows that still have copies carry ``_id``; these go
     after publishing, so that lengths are shuffled and no message text."""
-    return one_row_per_document(rows) if "_id" in rows.columns else rows
+    return one_row_per_document(by_time(rows)) if "_id" in rows.columns else rows
 
 
 def standard_chats(chats: DataFrame, salt: str) -> DataFrame:

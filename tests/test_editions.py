@@ -205,3 +205,20 @@ def test_publishing_needs_a_salt(spark, sf0001, monkeypatch):
 def test_no_selected_month_gives_no_rows(spark, sf0001):
     before_history = datetime(2020, 1, 1, tzinfo=timezone.utc)
     assert jobs.ingest_chat_months_job(spark, sf0001, now=before_history, recent=-1).count() == 0
+
+
+def test_stored_months_are_copied_without_a_shuffle(spark):
+    from livetally.sources.tables import write_months
+
+    folder = tempfile.mkdtemp(prefix="months-")
+    rows = spark.range(1000).selectExpr("id", "concat('2022-0', 1 + id div 250) AS period")
+    write_months(rows, f"{folder}/a")
+    spark.sparkContext.setJobGroup(folder, "copy")
+    write_months(spark.read.parquet(f"{folder}/a"), f"{folder}/b")
+    spark.sparkContext.setJobGroup("others", "")
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds}
+    copied = spark.read.parquet(f"{folder}/b")
+    assert copied.groupBy("period").count().count() == 4 and copied.count() == 1000
+    assert len(stages) == 2  # the schema of the stored table and the copy
