@@ -47,7 +47,7 @@ class _Drafts:
     def once(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         path = f"{self.root}/{name}"
         if not is_written(self.spark, path):
-            rows().write.mode("overwrite").parquet(path)
+            write_snapshot(rows(), path)
             self.made.append(path)
         return self.spark.read.parquet(path)
 
@@ -82,7 +82,7 @@ def _finish(spark: SparkSession, src: Sources, root: str, version: int, salt: st
     work = f"{root}/erasures/{version}"
     drafts = _Drafts(spark, f"{work}/drafts")
     viewers = erased_viewers(spark, f"{root}/raw")
-    ids = drafts.once("ids", lambda: erasure.written_ids(src.chat_docs, src.superchat_docs, viewers))
+    ids = drafts.once("ids", lambda: erasure.about(erasure.written_ids(src.chat_docs, src.superchat_docs, viewers), "id", _deleted_ids(spark, root)))
     touched = drafts.once("months", lambda: _touched_months(spark, f"{root}/raw", viewers, ids))
     months = sorted(row["period"] for row in touched.collect())
 
@@ -114,6 +114,12 @@ def _finish(spark: SparkSession, src: Sources, root: str, version: int, salt: st
     drafts.delete()
 
 
+def _deleted_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of all messages that some edition has a deletion of."""
+    tables = [f"{root}/{edition}/deletion_events" for edition in ("raw", "complete", "standard")]
+    return stack([read_snapshot(spark, path, schemas.DELETIONS).select("id") for path in tables]).distinct()
+
+
 def _touched_months(spark: SparkSession, raw: str, viewers: DataFrame, ids: DataFrame) -> DataFrame:
     """The months of all rows to be removed (period)."""
     parts = [

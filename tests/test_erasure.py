@@ -77,3 +77,14 @@ def test_later_requests_add_to_earlier_ones_in_released_months(spark, sf0001, tm
     erasure.erase_viewers(spark, src, root, first, SALT)
     assert stored_metrics(spark, root) == stored
     assert len(erasure.committed_versions(spark, f"{root}/raw/erased_viewers")) == 2
+
+
+def test_only_ids_of_deleted_messages_are_stored(spark, sf0001, tmp_path, monkeypatch):
+    root, src = str(tmp_path / "editions"), Sources(spark, sf0001)
+    editions.build_editions_job(spark, sf0001, out=root, salt=SALT)
+    viewers = some_viewers(src)
+    monkeypatch.setattr(erasure, "delete_folder", lambda spark, path: None)
+    erasure.erase_viewers(spark, src, root, viewers, SALT)
+    stored = {row.id for row in spark.read.parquet(f"{root}/erasures/0/drafts/ids").collect()}
+    deleted = {row.targetId for row in src.deletion_docs.collect()}
+    assert stored == {row.id for row in written_ids(src.chat_docs, src.superchat_docs, viewers).collect()} & deleted
