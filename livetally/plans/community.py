@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from livetally.operators import campaigns, community, conform, language, metrics, risk
 from livetally.plans.metrics import history_chats, history_superchats
-from livetally.session import configure
+from livetally.session import configure, run_folder
 from livetally.sources.documents import Sources
+from livetally.sources.tables import read_snapshot, write_snapshot
 
 # Chats from this instant on are scored; a model learns from those before it.
 SCORED_FROM = datetime(2022, 7, 1, tzinfo=timezone.utc)
@@ -68,10 +69,16 @@ def spam_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def moderation_risk_job(spark: SparkSession, source_dir: str, scored_from: datetime = SCORED_FROM) -> DataFrame:
-    """How likely each newer chat is to be deleted or its author banned, learned from the chats before ``scored_from``."""
+    """How likely each newer chat is to be deleted or its author banned, learned from the chats before ``scored_from``.
+
+    The marked chats are stored, as the learning reads them many times."""
     src = _src(spark, source_dir)
     chats = _documents(history_chats(src), "id", "timestamp", "period", "authorChannelId", "videoId", "body")
     marked = risk.moderated_chats(chats, conform.deletion_events(src.deletion_docs), conform.ban_events(src.ban_docs))
+    marked = marked.select("_id", "timestamp", "period", "body", "moderated")
+    path = run_folder(spark, "moderated-chats")
+    write_snapshot(marked, path)
+    marked = read_snapshot(spark, path, marked.schema)
     newer = F.col("timestamp") >= F.lit(scored_from)
     add_risk = risk.fit_risk(marked.where(~newer))
     return add_risk(marked.where(newer)).select("_id", "period", "moderated", "risk")

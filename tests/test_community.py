@@ -145,3 +145,8 @@ def test_risk_is_learned_from_words(spark):
     assert found["wow scamlink"] > 0.6 and found["wow"] < 0.15 and 0 < found[""] < 1
     for none in (rows.limit(0), rows.where("not moderated")):
         assert 0 < fit_risk(none)(rows.limit(1)).first().risk < 1
+
+
+def test_marked_chats_are_shuffled_before_the_learning_only(spark, sf001):
+    plan = jobs.moderation_risk_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
