@@ -3,9 +3,7 @@ watched the public chat replay."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRECISIONS = ("millisecond", "second", "minute", "hour", "day")  # from fine to coarse
@@ -19,35 +17,29 @@ def reidentification_risk(chats: DataFrame) -> DataFrame:
     pseudonym), videoId, channelId, isMember and bodyLength. A chat is exposed when
     all chats that look like it, with the timestamp cut to the precision, have one author.
 
-    Each precision groups the groups of the finer one before it, which are already
-    reduced to their first and last author and their size, so no group of chats is
-    ever gathered and the data shrinks from step to step.
+    Chats that look alike at some precision also do at every coarser one. So the chats are
+    shuffled and sorted once, by what is seen of them on a day, and every precision
+    compares neighbours in that order.
     """
-    author = F.col("authorChannelId")
-    groups = chats.select("period", F.col("timestamp").alias("at"), *SEEN, author.alias("low"), author.alias("high"), F.lit(1).alias("n"))
-    levels = []
-    for precision in PRECISIONS:
-        groups = groups.groupBy("period", F.date_trunc(precision, "at").alias("at"), *SEEN).agg(
-            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")
-        )
-        alone = groups.where(F.col("low") == F.col("high"))
-        levels.append(alone.select("period", F.lit(precision).alias("precision"), F.col("low").alias("author"), "n"))
-    exposed = (
-        reduce(DataFrame.unionByName, levels)
-        .groupBy("period", "precision", "author")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("period", "precision")
-        .agg(F.sum("n").alias("exposedChats"), F.count(F.lit(1)).alias("exposedChatters"))
+    rows = chats.select("period", "authorChannelId", "timestamp", *SEEN, F.date_trunc("day", "timestamp").alias("day")).repartition("day", *SEEN)
+    rows = rows.withColumns({precision: F.date_trunc(precision, "timestamp") for precision in PRECISIONS[:-1]})
+    for k, precision in enumerate(PRECISIONS):  # from fine to coarse, which keeps the order of the first sort
+        alike = Window.partitionBy(*SEEN, *reversed(PRECISIONS[k:]))
+        one_author = F.min("authorChannelId").over(alike) == F.max("authorChannelId").over(alike)
+        rows = rows.withColumn(f"{precision}Exposed", one_author)
+    authors = rows.groupBy("period", "authorChannelId").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(f"{precision}Exposed").alias(precision) for precision in PRECISIONS]
     )
-    months = (
-        chats.groupBy("period", "authorChannelId")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("period")
-        .agg(F.sum("n").alias("chats"), F.count(F.lit(1)).alias("chatters"))
-        .withColumn("precision", F.explode(F.array(*[F.lit(p) for p in PRECISIONS])))
-    )
-    none = F.lit(0).cast("long")
-    return months.join(exposed, ["period", "precision"], "left").select(
-        "period", "precision", "chats", F.coalesce("exposedChats", none).alias("exposedChats"),
-        "chatters", F.coalesce("exposedChatters", none).alias("exposedChatters"),
+    named = F.col("authorChannelId").isNotNull()
+    levels = [
+        F.struct(
+            F.lit(precision).alias("precision"),
+            F.sum(precision).alias("exposedChats"),
+            F.count_if(named & (F.col(precision) > 0)).alias("exposedChatters"),
+        )
+        for precision in PRECISIONS
+    ]
+    months = authors.groupBy("period").agg(F.sum("n").alias("chats"), F.count(F.lit(1)).alias("chatters"), F.array(*levels).alias("levels"))
+    return months.select("period", "chats", "chatters", F.inline("levels")).select(
+        "period", "precision", "chats", "exposedChats", "chatters", "exposedChatters"
     )

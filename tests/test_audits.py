@@ -104,3 +104,15 @@ def test_exposure_never_rises_with_coarser_times(spark):
     assert all(r.chats == 800 and r.exposedChatters <= r.exposedChats for r in ordered)
     assert all(a.exposedChats >= b.exposedChats and a.exposedChatters >= b.exposedChatters for a, b in zip(ordered, ordered[1:]))
     assert ordered[0].exposedChats > ordered[-1].exposedChats
+
+
+def test_exposure_shuffles_chats_once_for_all_precisions(spark):
+    kind = "timestamp timestamp, period string, authorChannelId string, videoId string, channelId string, isMember boolean, bodyLength int"
+    noon = START + timedelta(hours=12)
+    rows = [(noon, "2022-03", author, "v", "c", None, 5) for author in (None, "a", "a")] + [(noon + timedelta(seconds=5), "2022-03", "b", "v", "c", None, 5)]
+    found = exposure.reidentification_risk(spark.createDataFrame(rows, kind))
+    # By what is seen on a day, by author and by month.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    assert {tuple(row)[1:] for row in found.collect()} == {
+        (precision, 4, *((4, 3, 2) if precision in ("millisecond", "second") else (0, 3, 0))) for precision in ("millisecond", "second", "minute", "hour", "day")
+    }
