@@ -69,3 +69,12 @@ def test_export_values_keep_their_kind(spark, tmp_path):
     assert {r.body: r.membership for r in found} == expected and len(found) == 5
     assert {r.period for r in found} == {"2022-03", "2022-01"}
     assert {r.timestamp.microsecond for r in found} == {123000, 0}
+
+
+def test_released_documents_are_shuffled_once_and_by_time(spark, sf0001):
+    from livetally.operators import editions
+
+    src, months = Sources(spark, sf0001), select_months(jobs.RUN_NOW, -1, False)
+    for rows in (editions.chats_of_months(src.chat_docs, months), editions.superchats_of_months(src.superchat_docs, months)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(timestamp") == 1
