@@ -1,9 +1,10 @@
 """Edition tables: Raw monthly facts and moderation snapshots, the Complete
 copy and the pseudonymous Standard edition.
 
-Monthly fact tables are written partitioned by ``period``. The rows are shuffled
-once, by time and document: this brings the copies of a document together, which
-a ``distinct`` then removes in place, and gives each task few months to write.
+Monthly fact tables are written partitioned by ``period``. Documents without copies
+go from the scan to the files; to tell them, only short keys of the ids are shuffled.
+Documents with copies are shuffled once, by time and document: this brings the copies
+together, which a ``distinct`` then removes in place.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from livetally.constants import NON_MEMBER
 from livetally.operators import conform, privacy
 from livetally.operators.metrics import since_history, with_period
 from livetally.operators.months import Month, within
+from livetally.session import cut_lineage
+
+FEW_COPIED = 2_000_000  # keys of 8 bytes each, which every executor can hold
 
 
 def by_time(rows: DataFrame) -> DataFrame:
@@ -39,6 +43,38 @@ def superchats_of_months(docs: DataFrame, months: list[Month]) -> DataFrame:
     return one_row_per_document(with_period(conform.superchat_rows(by_time(docs.where(within("timestamp", months))))))
 
 
+def copied_keys(docs: DataFrame) -> DataFrame:
+    """The hashed ids (``_key``) that more than one row has. Different ids that share
+    a hash are among them, which costs a comparison and no row."""
+    counted = docs.groupBy(F.xxhash64("_id").alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return counted.where(F.col("_rows") > 1).select("_key")
+
+
+def by_copies(docs: DataFrame, few: int = FEW_COPIED) -> tuple[DataFrame | None, DataFrame]:
+    """The documents without copies and those with copies. Where more than ``few``
+    documents have copies, they aren't told apart: None, and all documents."""
+    copied = cut_lineage(copied_keys(docs))
+    if copied.count() > few:
+        return None, docs
+    keyed = docs.withColumn("_key", F.xxhash64("_id"))
+    single, several = (keyed.join(F.broadcast(copied), "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    return single, several
+
+
+def raw_chats(docs: DataFrame, months: list[Month], absent: str | None = NON_MEMBER, few: int = FEW_COPIED) -> DataFrame:
+    """The rows of ``chats_of_months``, for which only documents with copies are shuffled."""
+    single, several = by_copies(docs.where(within("timestamp", months)), few)
+    rows = chats_of_months(several, months, absent)
+    return rows if single is None else with_period(conform.chat_rows(single, absent=absent)).drop("_id").unionByName(rows)
+
+
+def raw_superchats(docs: DataFrame, months: list[Month], few: int = FEW_COPIED) -> DataFrame:
+    """The rows of ``superchats_of_months``, for which only documents with copies are shuffled."""
+    single, several = by_copies(docs.where(within("timestamp", months)), few)
+    rows = superchats_of_months(several, months)
+    return rows if single is None else with_period(conform.superchat_rows(single)).drop("_id").unionByName(rows)
+
+
 def _published_once(rows: DataFrame) -> DataFrame:
     """One row per document. Rows that still have copies carry ``_id``; these go
     after publishing, so that lengths are shuffled and no message text."""

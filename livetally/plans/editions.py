@@ -70,7 +70,7 @@ def ingest_chats(spark: SparkSession, src: Sources, raw: str, months: list[Month
     """Replace the selected months of the Raw chat table."""
     path = f"{raw}/chats"
     docs = src.without_viewers(erased_viewers(spark, raw)).chat_docs
-    write_months(editions.chats_of_months(docs, months), path, _periods(months))
+    write_months(editions.raw_chats(docs, months), path, _periods(months))
     return path
 
 
@@ -78,7 +78,7 @@ def ingest_superchats(spark: SparkSession, src: Sources, raw: str, months: list[
     """Replace the selected months of the Raw superchat table."""
     path = f"{raw}/superchats"
     docs = src.without_viewers(erased_viewers(spark, raw)).superchat_docs
-    write_months(editions.superchats_of_months(docs, months), path, _periods(months))
+    write_months(editions.raw_superchats(docs, months), path, _periods(months))
     return path
 
 

@@ -78,3 +78,19 @@ def test_released_documents_are_shuffled_once_and_by_time(spark, sf0001):
     for rows in (editions.chats_of_months(src.chat_docs, months), editions.superchats_of_months(src.superchat_docs, months)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(timestamp") == 1
+
+
+def test_only_documents_with_copies_are_shuffled(spark, sf0001):
+    from livetally.operators import editions
+
+    src, months = Sources(spark, sf0001), select_months(jobs.RUN_NOW, -1, False)
+    once = {"chat_docs": (editions.raw_chats, editions.chats_of_months), "superchat_docs": (editions.raw_superchats, editions.superchats_of_months)}
+    for table, (raw, shuffled) in once.items():
+        docs = getattr(src, table)
+        docs = docs.union(docs.where("_id < '62'"))
+        single, several = editions.by_copies(docs)
+        assert "Exchange hash" not in (plan := single._jdf.queryExecution().executedPlan().toString()) and "Exchange range" not in plan
+        assert 0 < several.select("_id").distinct().count() < docs.select("_id").distinct().count()
+        assert editions.by_copies(docs, few=0)[0] is None
+        expected = sorted(map(str, shuffled(docs, months).collect()))
+        assert sorted(map(str, raw(docs, months).collect())) == sorted(map(str, raw(docs, months, few=0).collect())) == expected
