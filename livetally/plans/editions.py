@@ -34,6 +34,7 @@ from livetally.sources.documents import Sources
 from livetally.sources.exports import read_keyed_chat_exports
 from livetally.sources.tables import (
     check_schema,
+    delete_folder,
     erased_viewers,
     glob_to_regex,
     is_directory,
@@ -432,14 +433,18 @@ def ingest_exports(
 ) -> DataFrame:
     """Ingest chats from JSON-lines export files into the Raw chat table and
     return the selected months as stored. Chats whose message isn't text are
-    dropped; an absent membership is a non-member's, an explicit null stays null."""
+    dropped; an absent membership is a non-member's, an explicit null stays null. The
+    exports are parsed once, into a table that is deleted after the ingest."""
     configure(spark)
     months = select_months(now, recent, skip_current)
     raw = out or run_folder(spark, "raw")
     path = f"{raw}/chats"
-    docs, erased = read_keyed_chat_exports(spark, exports), erased_viewers(spark, raw)
+    parsed = run_folder(spark, "parsed-exports")
+    write_snapshot(read_keyed_chat_exports(spark, exports).where(within("timestamp", months)), parsed)
+    docs, erased = read_snapshot(spark, parsed, schemas.CHAT_DOCS), erased_viewers(spark, raw)
     kept = docs if erased is None else without(docs, "authorChannelId", erased)
-    write_months(editions.chats_of_months(kept, months, absent=None), path, _periods(months))
+    write_months(editions.raw_chats(kept, months, absent=None), path, _periods(months))
+    delete_folder(spark, parsed)
     return _read_fact(spark, path, "chats", _periods(months))
 
 

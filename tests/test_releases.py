@@ -94,3 +94,23 @@ def test_only_documents_with_copies_are_shuffled(spark, sf0001):
         assert editions.by_copies(docs, few=0)[0] is None
         expected = sorted(map(str, shuffled(docs, months).collect()))
         assert sorted(map(str, raw(docs, months).collect())) == sorted(map(str, raw(docs, months, few=0).collect())) == expected
+
+
+def test_exports_are_parsed_once(spark, tmp_path, monkeypatch):
+    # Made-up export lines for the test.
+    from pyspark.sql import functions as F
+
+    base = {"timestamp": {"$date": "2022-03-01T00:00:00.123Z"}, "authorChannelId": "a", "originVideoId": "v", "originChannelId": "c"}
+    (tmp_path / "exports").mkdir()
+    lines = [json.dumps({"_id": f"{n:024x}", "id": str(n), "message": "x", **base}) for n in range(20)]
+    (tmp_path / "exports" / "chats.json").write_text("\n".join(lines + lines[:3]) + "\n")
+    parsed, read = spark.sparkContext.accumulator(0), jobs.read_keyed_chat_exports
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    monkeypatch.setattr(jobs, "read_keyed_chat_exports", lambda *args: read(*args).withColumn("message", counted("message")))
+    assert jobs.ingest_exports(spark, str(tmp_path / "exports"), out=str(tmp_path / "raw")).count() == 20
+    assert parsed.value == 23
